@@ -37,10 +37,18 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def read_feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a folder (or file) of recorded feed Parquet as a stream.
+    """Read a folder of recorded feed Parquet files (or one such file) as a
+    stream, with the explicit feed schema.
 
     Files are taken in the order the file source lists them (modification
     time); each file is expected to hold whole, consecutive batches.
@@ -48,6 +56,9 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if not _is_dir(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent or ".")
     return reader.parquet(path)
 
 

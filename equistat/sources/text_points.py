@@ -13,7 +13,7 @@ def format_point_line(features: Column, grp: Column) -> Column:
     nearest (exact ties to even), keeps a '-' on negatives that round to zero
     and never groups digits or uses an exponent.
     """
-    coords = F.transform(features, lambda x: F.format_number(x, "0.0000"))
+    coords = F.transform(features, lambda x: F.call_function("format_number", x, F.lit("0.0000")))
     return F.concat_ws(",", F.array_append(coords, grp))
 
 
