@@ -189,14 +189,14 @@ def ingest_until_threshold(feed_stream: DataFrame, threshold: int, out: str) ->
                 F.max_by("last_batch", EPOCH).alias("prior_last"),
             )
         )
+        parsed = parse_feed(df).persist()
         counts = (
-            parse_feed(df)
-            .where(F.col("item").isNotNull())
+            parsed.where(F.col("item").isNotNull())
             .groupBy("port", "batch_no", "item")
             .agg(F.count(F.lit(1)).cast("long").alias("freq"))
-            .persist()
         )
-        per_batch = counts.groupBy("port", "batch_no").agg(F.sum("freq").alias("n_items"))
+        # every recorded batch takes part, also one without good items
+        per_batch = parsed.groupBy("port", "batch_no").agg(F.count("item").alias("n_items"))
         w = Window.partitionBy("port").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
         decided = (
             per_batch.join(F.broadcast(prior), "port", "left")
@@ -226,7 +226,7 @@ def ingest_until_threshold(feed_stream: DataFrame, threshold: int, out: str) ->
         )
         new_gate.unionByName(carried).write.mode("overwrite").parquet(_epoch_path(f"{out}/gate", epoch_id))
         decided.unpersist()
-        counts.unpersist()
+        parsed.unpersist()
 
     run_to_end(feed_stream, f"{out}/_checkpoint", sink)
 
