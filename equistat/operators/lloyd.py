@@ -100,14 +100,19 @@ def lloyd(
     tol: float = 1e-4,
     coupling: str = "cluster",
     shift: str = "mixed",
+    method_col: str | None = None,
 ) -> LloydResult:
     """Run Lloyd iterations for every problem in ``centers``.
 
     ``points``: ``scope, features, grp`` ('A'/'B'), valid rows only.
     ``centers``: ``key..., scope, cluster_id, center`` (parameter-sized).
+    With ``method_col`` (one of the key columns) each problem names its own
+    method, so standard and fair runs over the same points share every pass.
     """
     if method not in ("standard", "fair"):
         raise ValueError("method must be 'standard' or 'fair'")
+    if method_col is not None and method_col not in key:
+        raise ValueError("method_col must be one of the key columns")
     if shift not in ("mixed", "all"):
         raise ValueError("shift must be 'mixed' or 'all'")
     if max_iter < 1:
@@ -171,9 +176,12 @@ def lloyd(
                     {"cluster_id": ck[-1], "center": state[ck]["center"], **per_cluster.get(ck, {})}
                 )
             for pk, clusters in by_problem.items():
-                results = update_problem(clusters, method, coupling)
+                how = pk[list(key).index(method_col)] if method_col else method
+                if how not in ("standard", "fair"):
+                    raise ValueError(f"unknown method {how!r}")
+                results = update_problem(clusters, how, coupling)
                 moves = [m for _, m, _ in results]
-                if method == "standard":
+                if how == "standard":
                     done = max(moves) <= tol
                     shift_value = sum(moves)
                 else:

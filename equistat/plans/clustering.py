@@ -209,16 +209,21 @@ def clustering_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fair_vs_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phi and Delta of standard and of fair k-means from the same start."""
+    """Phi and Delta of standard and of fair k-means from the same start.
+
+    Both methods are problems of one Lloyd run, so each pass over the
+    validated points serves both.
+    """
     centers, points = _inputs(spark, tables_dir)
-    points = points.persist()
-    rows = []
-    for method in ("standard", "fair"):
-        res = lloyd(points, centers, KEY, SCOPE, method=method, max_iter=MAX_ITER, tol=TOL)
-        o = mx.objectives(res.stats, centers, KEY)
-        rows.append(o.select("run_id", F.lit(method).alias("method"), "n", "n_a", "n_b", "phi", "delta"))
-    points.unpersist()
-    return rows[0].unionByName(rows[1])
+    both = with_methods(centers)
+    res = lloyd(points, both, ["method", *KEY], SCOPE, max_iter=MAX_ITER, tol=TOL, method_col="method")
+    o = mx.objectives(res.stats, both, ["method", *KEY])
+    return o.select("run_id", "method", "n", "n_a", "n_b", "phi", "delta")
+
+
+def with_methods(centers: DataFrame) -> DataFrame:
+    """The centers once per method, with a ``method`` column."""
+    return centers.select(F.explode(F.array(F.lit("standard"), F.lit("fair"))).alias("method"), "*")
 
 
 def cost_by_k(spark: SparkSession, tables_dir: str, run_id: int = 7, max_k: int = 7) -> DataFrame:
@@ -230,15 +235,11 @@ def cost_by_k(spark: SparkSession, tables_dir: str, run_id: int = 7, max_k: int
     by_k = run.select(
         F.explode(F.sequence(F.col("cluster_id") + 1, F.lit(max_k))).alias("k"), SCOPE, "cluster_id", "center"
     )
-    points = points.persist()
-    rows = []
-    for method in ("standard", "fair"):
-        res = lloyd(points, by_k, ["k"], SCOPE, method=method, max_iter=MAX_ITER, tol=TOL)
-        it = res.centers.groupBy("k").agg(F.max("iterations").alias("iterations"))
-        o = mx.objectives(res.stats, by_k, ["k"])
-        rows.append(o.join(it, "k").select(F.lit(method).alias("method"), "k", "delta", "phi", "iterations"))
-    points.unpersist()
-    return rows[0].unionByName(rows[1])
+    both = with_methods(by_k)
+    res = lloyd(points, both, ["method", "k"], SCOPE, max_iter=MAX_ITER, tol=TOL, method_col="method")
+    it = res.centers.groupBy("method", "k").agg(F.max("iterations").alias("iterations"))
+    o = mx.objectives(res.stats, both, ["method", "k"])
+    return o.join(it, ["method", "k"]).select("method", "k", "delta", "phi", "iterations")
 
 
 def fair_cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from equistat.operators import metrics as mx
 from equistat.operators.assign import Problems, cluster_stats
 from equistat.operators.lloyd import lloyd
 from equistat.operators.seeding import fit_centers
-from equistat.plans.clustering import MAX_ITER, TOL, _inputs
+from equistat.plans.clustering import MAX_ITER, TOL, _inputs, with_methods
 from equistat.sources.generator import generate_points
 from equistat.sources.params import collect_bounded
 
@@ -113,14 +113,9 @@ def generate_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = centers.where((F.col("run_id") == GENERATOR_RUN) & (F.col("cluster_id") < GENERATOR_K)).select(
         F.lit("generated").alias("experiment"), F.lit("generated").alias("scope"), "cluster_id", "center"
     )
-    rows = []
-    for method in ("standard", "fair"):
-        res = lloyd(gen, start, ["experiment"], "scope", method=method, max_iter=MAX_ITER, tol=TOL)
-        it = res.centers.groupBy("experiment").agg(F.max("iterations").alias("iterations"))
-        rows.append(
-            res.costs.join(it, "experiment").select(
-                F.lit(method).alias("method"), "n", "n_a", "n_b", "phi", "delta", "iterations"
-            )
-        )
+    both = with_methods(start)
+    res = lloyd(gen, both, ["method", "experiment"], "scope", max_iter=MAX_ITER, tol=TOL, method_col="method")
+    it = res.centers.groupBy("method").agg(F.max("iterations").alias("iterations"))
+    out = res.costs.join(it, "method").select("method", "n", "n_a", "n_b", "phi", "delta", "iterations")
     gen.unpersist()
-    return rows[0].unionByName(rows[1])
+    return out

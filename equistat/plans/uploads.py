@@ -15,7 +15,7 @@ from equistat.operators import metrics as mx
 from equistat.operators.assign import Problems, assign
 from equistat.operators.lloyd import lloyd
 from equistat.plans import tables
-from equistat.plans.clustering import MAX_ITER, TOL, _inputs
+from equistat.plans.clustering import MAX_ITER, TOL, _inputs, with_methods
 from equistat.session import job_dir
 from equistat.sources.params import collect_bounded
 from equistat.sources.point_files import (
@@ -98,13 +98,11 @@ def fair_vs_standard_per_upload(spark: SparkSession, tables_dir: str) -> DataFra
         .select(F.col("scope").alias("file_name"), "scope", F.explode(F.array(*cents)).alias("_c"))
         .select("file_name", "scope", "_c.cluster_id", "_c.center")
     )
-    rows = []
-    for method in ("standard", "fair"):
-        res = lloyd(points, per_file, ["file_name"], "scope", method=method, max_iter=MAX_ITER, tol=TOL)
-        o = mx.objectives(res.stats, per_file, ["file_name"])
-        rows.append(o.select("file_name", F.lit(method).alias("method"), "n", "n_a", "n_b", "phi", "delta"))
+    both = with_methods(per_file)
+    res = lloyd(points, both, ["method", "file_name"], "scope", max_iter=MAX_ITER, tol=TOL, method_col="method")
+    o = mx.objectives(res.stats, both, ["method", "file_name"])
     points.unpersist()
-    return rows[0].unionByName(rows[1])
+    return o.select("file_name", "method", "n", "n_a", "n_b", "phi", "delta")
 
 
 def export_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:
