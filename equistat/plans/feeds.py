@@ -6,6 +6,7 @@ K = 10 for every top-K; the listing's Count-Min estimates use spec 3.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,12 @@ def item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fq.item_frequencies(tables.good_items(spark, tables_dir))
 
 
+def _shared_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item counts kept (memory, then disk) for jobs that read them twice:
+    once to build a sketch and once to look items up in it."""
+    return item_frequencies(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: rows, good items and distinct good items."""
     return fq.stream_totals(tables.feed(spark, tables_dir))
@@ -53,7 +60,7 @@ def _cm_cells(spark, tables_dir, counts, spec_ids=None, keys=("port",)):
 def top_k_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed the K most frequent items (ties to the smaller item) with
     true counts and Count-Min estimates: ``port, rank, item, freq, est_cm``."""
-    counts = item_frequencies(spark, tables_dir)
+    counts = _shared_counts(spark, tables_dir)
     listing = fq.top_k_listing(counts, TOP_K)
     cells = _cm_cells(spark, tables_dir, counts, [LISTING_SPEC])
     est = sk.estimate(listing, cells, tables.specs(spark, tables_dir), "cm", spec_ids=[LISTING_SPEC])
@@ -75,7 +82,7 @@ def count_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _estimates(spark, tables_dir, kind, counts=None):
-    counts = counts if counts is not None else item_frequencies(spark, tables_dir)
+    counts = counts if counts is not None else _shared_counts(spark, tables_dir)
     specs = tables.specs(spark, tables_dir)
     cells = sk.build_sketch(counts, specs, kind, weight="freq")
     return sk.estimate(counts, cells, specs, kind)
@@ -93,7 +100,7 @@ def count_sketch_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sketch_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean relative error of both sketches over each feed's heavy hitters."""
-    counts = item_frequencies(spark, tables_dir)
+    counts = _shared_counts(spark, tables_dir)
     hitters = fq.heavy_hitters(counts, TOP_K)
     est_cs = _estimates_for(spark, tables_dir, "cs", counts, hitters)
     est_cm = _estimates_for(spark, tables_dir, "cm", counts, hitters)
@@ -109,7 +116,7 @@ def _estimates_for(spark, tables_dir, kind, counts, wanted):
 
 def sketch_error_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, shape and item: true count, both estimates and their errors."""
-    counts = item_frequencies(spark, tables_dir)
+    counts = _shared_counts(spark, tables_dir)
     est_cm = _estimates_for(spark, tables_dir, "cm", counts, counts)
     est_cs = _estimates_for(spark, tables_dir, "cs", counts, counts)
     return (
@@ -136,7 +143,7 @@ def merge_port_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitters_all_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact top-K over all feeds together, with merged Count-Min estimates
     of spec 3: ``item, freq, est_cm``."""
-    per_port = item_frequencies(spark, tables_dir)
+    per_port = _shared_counts(spark, tables_dir)
     merged_cells = sk.merge_sketches(_cm_cells(spark, tables_dir, per_port, [LISTING_SPEC]), keys=("port",))
     overall = fq.item_frequencies(per_port, keys=(), weight="freq")
     hitters = fq.heavy_hitters(overall, TOP_K, keys=())
