@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from equistat.session import job_dir
+
 
 def _lit(v, t: DataType) -> str:
     if v is None:
@@ -49,8 +51,20 @@ def _lit(v, t: DataType) -> str:
     raise TypeError(f"unsupported literal type {t}")
 
 
+# Above this many rows a table is written to the shared folder instead.
+MAX_LITERAL_ROWS = 20_000
+
+
 def values_frame(spark: SparkSession, rows: list, schema: StructType) -> DataFrame:
-    """A DataFrame holding ``rows`` (tuples in schema order) as literals."""
+    """A DataFrame holding ``rows`` (tuples in schema order) as literals.
+
+    Tables with more than ``MAX_LITERAL_ROWS`` rows (very many clustering
+    problems) are written once to the shared folder and read back instead.
+    """
+    if len(rows) > MAX_LITERAL_ROWS:
+        path = job_dir(spark, "driver_table")
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     cols = ", ".join(f"`{f.name}`" for f in schema.fields)
     if not rows:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)

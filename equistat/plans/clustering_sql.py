@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the start-center jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the start-center jobs return.
 
 Each constant is one query over views named after the tables.  Squared
 distances are folded left to right, as the Spark jobs do.  Means and squared

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feed jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the feed jobs return.
 
 Each constant is one query over views named after the tables; the tests run
 it next to the Spark job and compare rows.  Residues use ``((x % m) + m) % m``

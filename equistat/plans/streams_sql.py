@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming feed jobs' final results.
+"""Expected-result SQL (DuckDB dialect) for the streaming feed jobs' final results.
 
 A streaming job's final result does not depend on how the feed was cut into
 micro-batches, so each is stated here over the whole table.

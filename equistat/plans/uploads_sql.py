@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the upload validation and export jobs."""
+"""Expected-result SQL (DuckDB dialect) for the upload validation and export jobs."""
 
 LINES_CTE = r"""
 trimmed AS (

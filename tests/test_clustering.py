@@ -1,5 +1,5 @@
 """Assignment, fair update and Lloyd iterations on hand-worked inputs and
-against a plain reference implementation."""
+against a plain single-machine implementation."""
 
 import math
 import random
@@ -102,7 +102,7 @@ def test_stopping_rule_mixed_against_all(spark):
     assert sorted(r.center[0] for r in every.centers.collect()) == pytest.approx([1.0, 10.0])
 
 
-def _reference_lloyd(points, centers, method, max_iter=20, tol=1e-4):
+def _plain_lloyd(points, centers, method, max_iter=20, tol=1e-4):
     """Plain single-machine Lloyd (standard or fair, cluster coupling)."""
     na = sum(1 for _, g in points if g == "A")
     nb = len(points) - na
@@ -151,7 +151,7 @@ def _reference_lloyd(points, centers, method, max_iter=20, tol=1e-4):
 
 
 @pytest.mark.parametrize("method", ["standard", "fair"])
-def test_lloyd_matches_reference(spark, method):
+def test_lloyd_matches_plain_implementation(spark, method):
     rnd = random.Random(7)
     points = []
     for cx, cy in [(0, 0), (5, 5), (0, 6)]:
@@ -160,7 +160,7 @@ def test_lloyd_matches_reference(spark, method):
             s = 0.8 if g == "A" else 2.0
             points.append(((cx + rnd.gauss(0, s), cy + rnd.gauss(0, s)), g))
     start = [points[0][0], points[1][0], points[2][0]]
-    want, want_it = _reference_lloyd(points, start, method)
+    want, want_it = _plain_lloyd(points, start, method)
     pts = spark.createDataFrame([("s", list(p), g) for p, g in points], PTS)
     res = lloyd(pts, _centers(spark, start), ["run_id"], "scope", method=method)
     got = sorted(res.centers.collect(), key=lambda r: r.cluster_id)

@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables against the reference SQL stated beside them."""
+"""Jobs over the sf0.01 tables against the expected-result SQL stated beside them."""
 
 import os
 
