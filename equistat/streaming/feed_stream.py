@@ -79,13 +79,25 @@ def parse_stream(feed_stream: DataFrame, out: str) -> None:
     run_to_end(feed_stream, f"{out}/_checkpoint", sink)
 
 
+def quarantine_stream(feed_stream: DataFrame, out: str) -> None:
+    """Write the bad lines of a feed stream to ``out/rejected``."""
+
+    def sink(df: DataFrame, epoch_id: int) -> None:
+        bad = parse_feed(df).where(F.col("item").isNull()).select("seq", "port", "batch_no", "value")
+        bad.write.mode("overwrite").parquet(_epoch_path(f"{out}/rejected", epoch_id))
+
+    run_to_end(feed_stream, f"{out}/_checkpoint_rejected", sink)
+
+
 def running_counts(feed_stream: DataFrame, out: str) -> None:
     """Exact counts per (port, item) as streaming state.
 
     Update mode emits only the counts a micro-batch changed; each epoch's
     changes are written under ``out/updates``.  Counts only grow, so the
-    current count of an item is the largest one written.
+    current count of an item is the largest one written.  Bad lines are set
+    aside under ``out/rejected`` by a second query on the same source.
     """
+    quarantine_stream(feed_stream, out)
     counts = (
         parse_feed(feed_stream)
         .where(F.col("item").isNotNull())
