@@ -84,6 +84,45 @@ def hash_items(items: DataFrame, rows: list, kind: str, keep: Sequence[str]) ->
     )
 
 
+def hash_items_both(items: DataFrame, rows: list, keep: Sequence[str]) -> DataFrame:
+    """One row per item, hash row and sketch kind in a single pass:
+    ``keep..., kind, spec_id, row_id, bucket, sign`` (sign 1 for Count-Min)."""
+    structs = [
+        F.struct(
+            F.lit(r["spec_id"]).cast("int").alias("spec_id"),
+            F.lit(r["row_id"]).cast("int").alias("row_id"),
+            F.lit(r["width"]).cast("long").alias("width"),
+            F.lit(r["prime"]).cast("long").alias("prime"),
+            F.lit(r["cm_a"]).cast("long").alias("cm_a"),
+            F.lit(r["cm_b"]).cast("long").alias("cm_b"),
+            F.lit(r["cs_a"]).cast("long").alias("cs_a"),
+            F.lit(r["cs_b"]).cast("long").alias("cs_b"),
+            F.lit(r["sign_a"]).cast("long").alias("sa"),
+            F.lit(r["sign_b"]).cast("long").alias("sb"),
+        )
+        for r in rows
+    ]
+    h = F.col("_h")
+    u = F.col("item")
+    both = F.array(
+        F.struct(
+            F.lit("cm").alias("kind"),
+            affine_bucket(u, h["cm_a"], h["cm_b"], h["prime"], h["width"]).alias("bucket"),
+            F.lit(1).alias("sign"),
+        ),
+        F.struct(
+            F.lit("cs").alias("kind"),
+            affine_bucket(u, h["cs_a"], h["cs_b"], h["prime"], h["width"]).alias("bucket"),
+            parity_sign(u, h["sa"], h["sb"], h["prime"]).alias("sign"),
+        ),
+    )
+    return (
+        items.select(*keep, F.explode(F.array(*structs)).alias("_h"))
+        .select(*keep, h["spec_id"].alias("spec_id"), h["row_id"].alias("row_id"), F.explode(both).alias("_k"))
+        .select(*keep, F.col("_k.kind").alias("kind"), "spec_id", "row_id", F.col("_k.bucket").alias("bucket"), F.col("_k.sign").cast("int").alias("sign"))
+    )
+
+
 def build_sketch(
     items: DataFrame,
     specs: DataFrame,

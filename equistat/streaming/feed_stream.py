@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from equistat.operators.sketch import hash_items, spec_rows
+from equistat.operators.sketch import hash_items_both, spec_rows
 from equistat.sources.feed import parse_feed
 
 EPOCH = "epoch"
@@ -124,14 +124,16 @@ def running_sketches(feed_stream: DataFrame, specs: DataFrame, out: str) -> None
     cell per hash row of every spec; the state holds one counter per cell.
     """
     rows = spec_rows(specs)
-    items = parse_feed(feed_stream).where(F.col("item").isNotNull()).select("port", "item")
-    parts = []
-    for kind in ("cm", "cs"):
-        h = hash_items(items, rows, kind, ["port", "item"])
-        parts.append(h.select(F.lit(kind).alias("kind"), "port", "spec_id", "row_id", "bucket", "sign"))
+    # Every item fans out into one cell per hash row and kind, so the work
+    # is spread over all cores first, however few files a micro-batch has.
+    items = (
+        parse_feed(feed_stream)
+        .where(F.col("item").isNotNull())
+        .select("port", "item")
+        .repartition(feed_stream.sparkSession.sparkContext.defaultParallelism)
+    )
     cells = (
-        parts[0]
-        .unionByName(parts[1])
+        hash_items_both(items, rows, ["port", "item"])
         .groupBy("kind", "port", "spec_id", "row_id", "bucket")
         .agg(F.sum(F.col("sign").cast("long")).alias("counter"))
     )
