@@ -12,6 +12,7 @@ from equistat.functions.vectors import (
     nearest,
     safe_div,
     sq_dist,
+    sq_norm,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "nearest",
     "safe_div",
     "sq_dist",
+    "sq_norm",
 ]

@@ -20,6 +20,11 @@ def sq_dist(a: Column, b: Column) -> Column:
     )
 
 
+def sq_norm(a: Column) -> Column:
+    """Squared Euclidean norm of an array."""
+    return F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x)
+
+
 def all_finite(arr: Column) -> Column:
     """True when no element is null, NaN or infinite."""
     return F.forall(

@@ -5,11 +5,14 @@ from equistat.sources.feed import (
     parse_feed,
     read_feed,
     read_feed_stream,
+    read_item_lines_stream,
     split_feed,
 )
 from equistat.sources.params import read_sketch_specs, read_start_centers
 from equistat.sources.points import (
     dataset_dimensions,
+    filter_group,
+    with_sq_norm,
     read_labelled_points,
     valid_points,
 )
@@ -18,6 +21,7 @@ from equistat.sources.point_files import (
     judge_point_lines,
     read_point_lines,
     read_point_text,
+    read_points,
 )
 from equistat.sources.text_points import format_point_line, write_points_text
 
@@ -26,16 +30,20 @@ __all__ = [
     "parse_feed",
     "read_feed",
     "read_feed_stream",
+    "read_item_lines_stream",
     "split_feed",
     "read_sketch_specs",
     "read_start_centers",
     "dataset_dimensions",
+    "filter_group",
+    "with_sq_norm",
     "read_labelled_points",
     "valid_points",
     "POINT_LINES_SCHEMA",
     "judge_point_lines",
     "read_point_lines",
     "read_point_text",
+    "read_points",
     "format_point_line",
     "write_points_text",
 ]

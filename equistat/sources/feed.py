@@ -78,3 +78,23 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("item").isNotNull()).select("seq", "port", "batch_no", "item")
     bad = parsed.where(F.col("item").isNull()).select("seq", "port", "batch_no", "value")
     return good, bad
+
+
+def read_item_lines_stream(spark: SparkSession, fmt: str = "socket", port_value: int | None = None, **options) -> DataFrame:
+    """A stream of raw item lines from any line source, shaped like the feed.
+
+    ``fmt`` and ``options`` go to ``spark.readStream`` (for example
+    ``fmt="socket", host=..., port=...`` or ``fmt="kafka"`` with its
+    options); the line text becomes ``value``.  ``seq`` and ``batch_no`` are
+    null (a live source has no recorded numbering) and ``port`` is
+    ``port_value``.  :func:`parse_feed` then applies the item rule.
+    """
+    raw = spark.readStream.format(fmt).options(**options).load()
+    text = raw["value"].cast("string")
+    return raw.select(
+        F.lit(None).cast("long").alias("seq"),
+        F.lit(port_value).cast("int").alias("port"),
+        F.lit(None).cast("long").alias("batch_no"),
+        F.current_timestamp().alias("sent_at"),
+        text.alias("value"),
+    )

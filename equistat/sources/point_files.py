@@ -169,3 +169,17 @@ def point_file_report(judged: DataFrame) -> DataFrame:
         F.count_if(good & (F.col("grp") == "A")).alias("n_a"),
         F.count_if(good & (F.col("grp") == "B")).alias("n_b"),
     )
+
+
+def read_points(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Load headerless ``x1,...,xd,group`` text files as labelled points.
+
+    Every line is validated as :func:`judge_point_lines` describes (each
+    file has its own dimension); bad lines are left out here and can be
+    inspected with :func:`rejected_point_lines`.  The result has at least
+    ``min_partitions`` partitions.
+    """
+    points = good_point_lines(judge_point_lines(read_point_text(spark, path)))
+    if min_partitions and points.rdd.getNumPartitions() < min_partitions:
+        points = points.repartition(int(min_partitions))
+    return points

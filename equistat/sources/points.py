@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equistat.functions.vectors import all_finite
+from equistat.functions.vectors import all_finite, sq_norm
 
 
 def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:
@@ -63,3 +63,13 @@ def valid_points(points: DataFrame, dims: DataFrame) -> DataFrame:
         .where("valid")
         .select("point_id", "dataset", "features", "grp")
     )
+
+
+def filter_group(points: DataFrame, label: str) -> DataFrame:
+    """The rows of one group (``grp`` equal to ``label``)."""
+    return points.where(F.col("grp") == label)
+
+
+def with_sq_norm(points: DataFrame) -> DataFrame:
+    """Add ``sq_norm``, the squared norm of each point's features."""
+    return points.withColumn("sq_norm", sq_norm(F.col("features")))
