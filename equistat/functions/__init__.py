@@ -10,7 +10,6 @@ from equistat.functions.text import (
 from equistat.functions.vectors import (
     all_finite,
     nearest,
-    safe_div,
     sq_dist,
     sq_norm,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "strip_ws",
     "all_finite",
     "nearest",
-    "safe_div",
     "sq_dist",
     "sq_norm",
 ]

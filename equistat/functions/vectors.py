@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """``num / den``, null when ``den`` is 0 (ANSI mode raises otherwise)."""
-    return F.when(den != 0, num / den)
-
-
 def sq_dist(a: Column, b: Column) -> Column:
     """Squared Euclidean distance of two equally long arrays."""
     return F.aggregate(
