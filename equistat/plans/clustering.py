@@ -24,7 +24,7 @@ MAX_ITER = 20
 TOL = 1e-4
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def run_inputs(spark: SparkSession, tables_dir: str):
     centers = tables.start_centers(spark, tables_dir)
     dims = dataset_dimensions(centers)
     points = valid_points(tables.labelled_points(spark, tables_dir), dims)
@@ -32,7 +32,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def _start_stats(spark: SparkSession, tables_dir: str):
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     problems = Problems.from_frame(centers, KEY, SCOPE)
     return problems.flat, cluster_stats(points, problems)
 
@@ -45,7 +45,7 @@ def group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid point of each run, with its nearest starting center."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     return assign(points, Problems.from_frame(centers, KEY, SCOPE), keep=["point_id"]).select(
         "run_id", "point_id", "cluster_id", "sq_dist"
     )
@@ -144,7 +144,7 @@ def fair_center_update_global(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _lloyd(spark, tables_dir, method, coupling="cluster", shift="mixed") -> LloydResult:
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     return lloyd(
         points, centers, KEY, SCOPE, method=method, max_iter=MAX_ITER, tol=TOL, coupling=coupling, shift=shift
     )
@@ -214,7 +214,7 @@ def fair_vs_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both methods are problems of one Lloyd run, so each pass over the
     validated points serves both.
     """
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     both = with_methods(centers)
     res = lloyd(points, both, ["method", *KEY], SCOPE, max_iter=MAX_ITER, tol=TOL, method_col="method")
     o = mx.objectives(res.stats, both, ["method", *KEY])
@@ -229,7 +229,7 @@ def with_methods(centers: DataFrame) -> DataFrame:
 def cost_by_k(spark: SparkSession, tables_dir: str, run_id: int = 7, max_k: int = 7) -> DataFrame:
     """Delta and Phi of standard and fair k-means for K = 1..max_k, starting
     from the first K centers of one run."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     run = centers.where((F.col("run_id") == run_id) & (F.col("cluster_id") < max_k))
     # center c belongs to every problem K > c
     by_k = run.select(
@@ -245,7 +245,7 @@ def cost_by_k(spark: SparkSession, tables_dir: str, run_id: int = 7, max_k: int
 def fair_cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid point labelled with its cluster under the fair centers."""
     res = _lloyd(spark, tables_dir, "fair")
-    _, points = _inputs(spark, tables_dir)
+    _, points = run_inputs(spark, tables_dir)
     return assign(points, Problems.from_frame(res.centers, KEY, SCOPE), keep=["point_id"]).select(
         "run_id", "point_id", "grp", "cluster_id", "sq_dist"
     )

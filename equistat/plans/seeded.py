@@ -14,7 +14,7 @@ from equistat.operators import metrics as mx
 from equistat.operators.assign import Problems, cluster_stats
 from equistat.operators.lloyd import lloyd
 from equistat.operators.seeding import fit_centers
-from equistat.plans.clustering import MAX_ITER, TOL, _inputs, with_methods
+from equistat.plans.clustering import MAX_ITER, TOL, run_inputs, with_methods
 from equistat.sources.generator import generate_points
 from equistat.sources.params import collect_bounded
 
@@ -36,7 +36,7 @@ def _k_by_dataset(centers: DataFrame) -> dict:
 
 def seed_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K starting centers per dataset by k-means|| seeding, no Lloyd step."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     return fit_centers(points, _k_by_dataset(centers), max_iter=0, seed=SEED)
 
 
@@ -49,7 +49,7 @@ def _scored(points: DataFrame, fitted: DataFrame) -> tuple[DataFrame, DataFrame]
 def standard_kmeans_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard k-means per dataset with k-means|| seeding (Spark ML):
     ``dataset, cluster_id, center, n``."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     fitted = fit_centers(points, _k_by_dataset(centers), max_iter=MAX_ITER, seed=SEED, tol=TOL)
     flat, stats = _scored(points, fitted)
     comp = mx.composition(stats, flat, KEY)
@@ -59,7 +59,7 @@ def standard_kmeans_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_audit_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit of seeded standard k-means: per cluster its center and A/B
     make-up, with the dataset's totals, Delta and Phi on every row."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     fitted = fit_centers(points, _k_by_dataset(centers), max_iter=MAX_ITER, seed=SEED, tol=TOL)
     flat, stats = _scored(points, fitted)
     comp = mx.composition(stats, flat, KEY)
@@ -80,7 +80,7 @@ def clustering_audit_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fair_kmeans_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fair k-means per dataset started from k-means|| seeds."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     seeds = fit_centers(points, _k_by_dataset(centers), max_iter=0, seed=SEED)
     res = lloyd(
         points.withColumn("scope", F.col("dataset")),
@@ -105,7 +105,7 @@ def generate_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     fair k-means from the ring run's first K starting centers and reports
     sizes, Phi, Delta and iterations of each.
     """
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     n = points.where(F.col("dataset") == GENERATOR_DATASET).count()
     gen = generate_points(spark, n, GENERATOR_K, SEED).select(
         F.lit("generated").alias("scope"), "features", "grp"

@@ -15,7 +15,7 @@ from equistat.operators import metrics as mx
 from equistat.operators.assign import Problems, assign
 from equistat.operators.lloyd import lloyd
 from equistat.plans import tables
-from equistat.plans.clustering import MAX_ITER, TOL, _inputs, with_methods
+from equistat.plans.clustering import MAX_ITER, TOL, run_inputs, with_methods
 from equistat.session import job_dir
 from equistat.sources.params import collect_bounded
 from equistat.sources.point_files import (
@@ -69,7 +69,7 @@ def _two_d_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_uploads_against_fair_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route good lines of 2-d uploads to the fair centers of the routing run."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     run = centers.where(F.col("run_id") == ROUTING_RUN)
     res = lloyd(points, run, ["run_id"], "dataset", method="fair", max_iter=MAX_ITER, tol=TOL)
     lines = _two_d_points(spark, tables_dir).withColumn("scope", F.lit("uploads"))
@@ -108,6 +108,6 @@ def fair_vs_standard_per_upload(spark: SparkSession, tables_dir: str) -> DataFra
 def export_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid points as ``x1,...,xd,G`` text, one folder per dataset,
     and return ``point_id, dataset, line``."""
-    centers, points = _inputs(spark, tables_dir)
+    centers, points = run_inputs(spark, tables_dir)
     lines = write_points_text(points, job_dir(spark, "export_points_text"), by="dataset")
     return lines.select("point_id", "dataset", "line")
