@@ -46,21 +46,35 @@ def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {EPOCH} int")
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable, output_mode: str = "append") -> None:
-    """Run a streaming query over everything available, then stop.
+def run_to_end(
+    stream: DataFrame,
+    checkpoint: str,
+    sink: Callable,
+    output_mode: str = "append",
+    stop_when: Callable[[], bool] | None = None,
+    live: bool = False,
+) -> None:
+    """Run a streaming query, then stop it.
 
     ``sink(batch_df, epoch_id)`` is called once per micro-batch (possibly
     again for a replayed one).  Progress is checkpointed, so calling this
-    again with the same checkpoint only processes new input.
+    again with the same checkpoint only processes new input.  By default
+    the query processes everything available and ends; with ``live=True``
+    it keeps reading until ``stop_when()`` (checked after every completed
+    micro-batch) is true.
     """
-    q: StreamingQuery = (
-        stream.writeStream.foreachBatch(sink)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+        stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     )
-    q.awaitTermination()
+    q: StreamingQuery = (writer.trigger(processingTime="1 second") if live else writer.trigger(availableNow=True)).start()
+    last_seen = -1
+    while q.isActive:
+        q.awaitTermination(1)
+        progress = q.lastProgress
+        if stop_when is not None and progress is not None and progress["batchId"] != last_seen:
+            last_seen = progress["batchId"]
+            if stop_when():
+                q.stop()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
 
@@ -177,7 +191,20 @@ def stored_batch_counts(spark: SparkSession, out: str) -> DataFrame:
     return c.groupBy("port", "batch_no", "item").agg(F.sum("freq").cast("long").alias("freq"))
 
 
-def ingest_until_threshold(feed_stream: DataFrame, threshold: int, out: str) -> None:
+def closed_ports(spark: SparkSession, out: str, threshold: int) -> set:
+    """Feeds whose accepted items have reached the threshold so far."""
+    gate = read_epochs(spark, f"{out}/gate", "port int, total bigint, last_batch bigint")
+    latest = gate.groupBy("port").agg(F.max_by("total", EPOCH).alias("total"))
+    return {r["port"] for r in latest.where(F.col("total") >= threshold).collect()}
+
+
+def ingest_until_threshold(
+    feed_stream: DataFrame,
+    threshold: int,
+    out: str,
+    ports: list | None = None,
+    live: bool = False,
+) -> None:
     """Accept whole recorded batches per feed until ``threshold`` items.
 
     Batches (rows sharing a ``batch_no``) of a port are taken in ``batch_no``
@@ -188,6 +215,9 @@ def ingest_until_threshold(feed_stream: DataFrame, threshold: int, out: str) ->
     ``out/accepted`` and its new gate state under ``out/gate``; replaying a
     micro-batch rewrites the same two folders and changes nothing.
     A recorded batch is expected to arrive whole within one micro-batch.
+
+    The query ends at the end of the available input; with ``live=True`` it
+    keeps reading until every feed in ``ports`` has reached the threshold.
     """
     if threshold < 1:
         raise ValueError("the threshold must be at least 1")
@@ -242,7 +272,15 @@ def ingest_until_threshold(feed_stream: DataFrame, threshold: int, out: str) ->
         decided.unpersist()
         parsed.unpersist()
 
-    run_to_end(feed_stream, f"{out}/_checkpoint", sink)
+    stop_when_fn = None
+    if ports:
+        wanted = set(ports)
+        spark = feed_stream.sparkSession
+
+        def stop_when_fn() -> bool:
+            return wanted <= closed_ports(spark, out, threshold)
+
+    run_to_end(feed_stream, f"{out}/_checkpoint", sink, stop_when=stop_when_fn, live=live)
 
 
 def accepted_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -155,3 +155,17 @@ def test_per_batch_counts_sum_to_frequencies(spark, feed_dir, tmp_path):
             continue
         want[(p, b, item)] = want.get((p, b, item), 0) + 1
     assert got == want
+
+
+def test_live_gate_stops_when_every_feed_is_closed(spark, tmp_path):
+    src = tmp_path / "live-src"
+    src.mkdir()
+    for b in range(3):
+        write_feed_file(str(src), f"b{b}.parquet", [(1, b, str(v)) for v in (1, 2, 3, 4)], 3_000_000 + b)
+    out = str(tmp_path / "live-gate")
+    fs.ingest_until_threshold(
+        read_feed_stream(spark, str(src), max_files_per_trigger=1), 6, out, ports=[1], live=True
+    )
+    rows = fs.accepted_counts(spark, out).collect()
+    assert sum(r.freq for r in rows) == 8
+    assert fs.closed_ports(spark, out, 6) == {1}
