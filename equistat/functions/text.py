@@ -16,6 +16,20 @@ _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NON_FINITE = r"(?i)\A[+-]?(nan|inf|infinity)\z"
 
 
+# Unicode white space, as a Python-style strip() removes it: ASCII space,
+# tab, line feed, vertical tab, form feed, carriage return, the file/group/
+# record/unit separators, next line, no-break space, and the Unicode space
+# separators and line/paragraph separators.
+UNICODE_WS = (
+    r"\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def strip_unicode_ws(col: Column) -> Column:
+    """Remove Unicode white space at both ends of a text."""
+    return F.regexp_replace(col, f"^[{UNICODE_WS}]+|[{UNICODE_WS}]+$", "")
+
+
 def strip_ws(col: Column) -> Column:
     """Remove spaces, tabs, carriage returns and line feeds at both ends."""
     return F.btrim(col, F.lit(_EDGE_WS))

@@ -1,9 +1,12 @@
 """Expected-result SQL (DuckDB dialect) for the upload validation and export jobs."""
 
+# Unicode white space as a Python-style strip() removes it (RE2 class body).
+WHITE_SPACE = r"\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
 LINES_CTE = r"""
 trimmed AS (
   SELECT line_id, file_name, line_no, line,
-         regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t
+         regexp_replace(line, '^[__WS__]+|[__WS__]+$', '', 'g') AS t
   FROM point_files
 ),
 split AS (
@@ -12,7 +15,7 @@ split AS (
 fielded AS (
   SELECT *, len(fields) - 1 AS n_coords,
          list_transform(list_slice(fields, 1, len(fields) - 1),
-                        lambda c: regexp_replace(c, '^[ \t]+|[ \t]+$', '', 'g')) AS coords,
+                        lambda c: regexp_replace(c, '^[__WS__]+|[__WS__]+$', '', 'g')) AS coords,
          fields[len(fields)] AS label
   FROM split
 ),
@@ -39,7 +42,7 @@ good AS (
   FROM judged j JOIN dims d ON d.file_name = j.file_name
   WHERE j.otherwise_good AND j.n_coords = d.dim
 )
-"""
+""".replace("__WS__", WHITE_SPACE)
 
 LOAD_POINT_FILES_SQL = "WITH " + LINES_CTE + "SELECT line_id, file_name, line_no, features, grp FROM good"
 

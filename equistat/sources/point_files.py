@@ -5,9 +5,10 @@ code; good lines carry typed ``features`` and an A/B ``grp``.
 
 Rules:
 
-* the line is trimmed of white space at both ends and split at commas;
-* every field but the last is a coordinate: ignoring spaces and tabs around
-  it, it must be a finite decimal number in ASCII (sign, digits, point,
+* the line is trimmed of white space (Unicode white space, as a Python
+  ``strip()`` sees it) at both ends and split at commas;
+* every field but the last is a coordinate: ignoring white space around it,
+  it must be a finite decimal number in ASCII (sign, digits, point,
   exponent);
 * the last field is the group label and must be non-empty; exactly ``A`` is
   group A, anything else is group B;
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from equistat.functions.text import decimal_field_ok, non_finite_word, strip_ws
+from equistat.functions.text import decimal_field_ok, non_finite_word, strip_unicode_ws
 
 POINT_LINES_SCHEMA = StructType(
     [
@@ -71,12 +72,12 @@ def _field_class(f) -> "F.Column":
 def judge_point_lines(lines: DataFrame) -> DataFrame:
     """Judge every line: ``line_id, file_name, line_no, line, features, grp,
     n_coords, dim, reason`` (``reason`` null for good lines)."""
-    trimmed = strip_ws(F.col("line"))
+    trimmed = strip_unicode_ws(F.col("line"))
     fields = F.split(trimmed, ",", -1)
     n_fields = F.size(fields)
     coords = F.transform(
         F.slice(fields, 1, F.greatest(n_fields - 1, F.lit(0))),
-        lambda c: F.regexp_replace(c, r"^[ \t]+|[ \t]+$", ""),
+        strip_unicode_ws,
     )
     label = F.element_at(fields, -1)
 
