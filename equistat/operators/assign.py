@@ -105,11 +105,19 @@ class Problems:
         return cls(centers.sparkSession, rows, key, scope, centers.select(*cols).schema)
 
 
+def _no_problems(points: DataFrame, problems: Problems, cols: str) -> DataFrame:
+    keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in problems.schema.fields if f.name in problems.key)
+    return points.sparkSession.createDataFrame([], f"{keys}, {cols}" if keys else cols)
+
+
 def assign(points: DataFrame, problems: Problems, keep: Sequence[str] = ()) -> DataFrame:
     """``key..., keep..., features, grp, cluster_id, sq_dist`` for every
     point and every problem of its scope; ties go to the lowest cluster id,
     so a repeated center only gets points under its lowest id."""
     spark = points.sparkSession
+    if problems.kmax == 0:
+        kept = "".join(f"{points.schema[k].name} {points.schema[k].dataType.simpleString()}, " for k in keep)
+        return _no_problems(points, problems, f"{kept}features array<double>, grp string, cluster_id int, sq_dist double")
     with temp_views(spark, pts=points, cents=problems.grouped) as v:
         return spark.sql(
             assigned_sql(v["pts"], v["cents"], problems.key, problems.scope, problems.kmax, problems.dmax, keep)
@@ -124,6 +132,8 @@ def cluster_stats(points: DataFrame, problems: Problems) -> DataFrame:
     most one row per group and partition, however skewed the clusters.
     """
     spark = points.sparkSession
+    if problems.kmax == 0:
+        return _no_problems(points, problems, "cluster_id int, grp string, n bigint, sum_sq double, sums array<double>")
     with temp_views(spark, pts=points, cents=problems.grouped) as v:
         inner = assigned_sql(v["pts"], v["cents"], problems.key, problems.scope, problems.kmax, problems.dmax)
         return spark.sql(stats_sql(inner, problems.key, problems.dmax))

@@ -145,11 +145,15 @@ def lloyd(
 
     names = {n: f"eq_{n}_{uuid.uuid4().hex[:12]}" for n in ("pts", "grouped")}
     pts.createOrReplaceTempView(names["pts"])
-    assigned = assigned_sql(names["pts"], names["grouped"], key, scope, start.kmax, start.dmax)
-    stats_text = stats_sql(assigned, key, start.dmax)
+    stats_text = ""
+    if start.kmax > 0:
+        assigned = assigned_sql(names["pts"], names["grouped"], key, scope, start.kmax, start.dmax)
+        stats_text = stats_sql(assigned, key, start.dmax)
 
     def run_pass(rows: list) -> list:
         """One distributed pass: statistics of the given problems' clusters."""
+        if not rows:
+            return []
         p = Problems(spark, rows, key, scope, schema, kmax=start.kmax, dmax=start.dmax)
         p.grouped.createOrReplaceTempView(names["grouped"])
         return spark.sql(stats_text).collect()

@@ -181,3 +181,12 @@ def test_problems_are_independent(spark):
     alone = lloyd(pts, both.where("run_id = 2"), ["run_id"], "scope", method="fair")
     got = {r.cluster_id: r.center for r in res.centers.where("run_id = 2").collect()}
     assert got == {r.cluster_id: r.center for r in alone.centers.collect()}
+
+
+def test_no_centers_gives_empty_results(spark):
+    pts = _points(spark, [(1, 2)], [])
+    empty = spark.createDataFrame([], CTR)
+    res = lloyd(pts, empty, ["run_id"], "scope")
+    assert res.centers.count() == 0 and res.stats.count() == 0 and res.trace.count() == 0
+    problems = Problems.from_frame(empty, ["run_id"], "scope")
+    assert cluster_stats(pts, problems).count() == 0
