@@ -172,15 +172,25 @@ def point_file_report(judged: DataFrame) -> DataFrame:
     )
 
 
-def read_points(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_points(
+    spark: SparkSession, path: str, min_partitions: int | None = None, on_error: str = "drop"
+) -> DataFrame:
     """Load headerless ``x1,...,xd,group`` text files as labelled points.
 
     Every line is validated as :func:`judge_point_lines` describes (each
-    file has its own dimension); bad lines are left out here and can be
-    inspected with :func:`rejected_point_lines`.  The result has at least
-    ``min_partitions`` partitions.
+    file has its own dimension).  ``on_error="drop"`` leaves bad lines out
+    (inspect them with :func:`rejected_point_lines`); ``on_error="fail"``
+    raises if any line is bad.  The result has at least ``min_partitions``
+    partitions.
     """
-    points = good_point_lines(judge_point_lines(read_point_text(spark, path)))
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    judged = judge_point_lines(read_point_text(spark, path))
+    if on_error == "fail":
+        bad = judged.where(F.col("reason").isNotNull()).select("reason", "line").limit(1).collect()
+        if bad:
+            raise ValueError(f"bad point line ({bad[0]['reason']}): {bad[0]['line']!r}")
+    points = good_point_lines(judged)
     if min_partitions and points.rdd.getNumPartitions() < min_partitions:
         points = points.repartition(int(min_partitions))
     return points
