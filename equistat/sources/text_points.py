@@ -20,11 +20,12 @@ def format_point_line(features: Column, grp: Column) -> Column:
 def write_points_text(points: DataFrame, path: str, by: str | None = "dataset") -> DataFrame:
     """Write ``features, grp`` rows as text lines, one folder per ``by`` value.
 
-    Returns the lines (``point_id``, ``by`` and ``line`` where present).
+    ``path`` must not exist yet.  Returns the lines (``point_id``, ``by``
+    and ``line`` where present).
     """
     keep = [c for c in ("point_id", by) if c and c in points.columns]
     lines = points.select(*keep, format_point_line(F.col("features"), F.col("grp")).alias("line"))
-    writer = lines.select(*([by] if by else []), "line").write.mode("overwrite")
+    writer = lines.select(*([by] if by else []), "line").write
     if by:
         writer = writer.partitionBy(by)
     writer.text(path)

@@ -5,9 +5,11 @@ output under an output folder that also holds the query's checkpoint, so a
 job stopped at any point resumes from the last completed micro-batch when it
 is started again with the same folder.
 
-Sinks are idempotent: each micro-batch (epoch) writes its own sub-folder
-``epoch=<id>`` with overwrite, so a replayed micro-batch replaces its earlier
-output instead of adding to it.
+Sinks are exactly-once by micro-batch id: each micro-batch (epoch) writes a
+new folder ``epoch=<id>/attempt=<uuid>``, and a micro-batch that already has
+a completed attempt (one with a ``_SUCCESS`` marker) is not written again
+when it is replayed.  Readers take the completed attempt of every epoch and
+ignore attempts cut short by a failure, so nothing is ever deleted.
 
 * :func:`parse_stream` splits good items from the quarantine of bad lines.
 * :func:`running_counts` keeps exact per-item counts as checkpointed state.
@@ -21,6 +23,7 @@ output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,17 +36,39 @@ from equistat.sources.feed import parse_feed
 EPOCH = "epoch"
 
 
-def _epoch_path(root: str, epoch_id: int) -> str:
-    return f"{root}/{EPOCH}={int(epoch_id)}"
+def _completed(spark: SparkSession, root: str, epoch: str = "*") -> list[str]:
+    """Folders of the completed attempts under ``root`` (one per epoch)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{EPOCH}={epoch}/attempt=*/_SUCCESS")
+    fs_ = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs_.globStatus(pattern)
+    by_epoch: dict = {}
+    for st in found or []:
+        folder = st.getPath().getParent().toString()
+        e = folder.rsplit(f"/{EPOCH}=", 1)[1].split("/", 1)[0]
+        by_epoch.setdefault(e, folder)
+    return sorted(by_epoch.values())
+
+
+def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
+    """Write one micro-batch's output once: skipped when the epoch already
+    has a completed attempt, otherwise written to a new attempt folder."""
+    if _completed(df.sparkSession, root, str(int(epoch_id))):
+        return
+    df.write.parquet(f"{root}/{EPOCH}={int(epoch_id)}/attempt={uuid.uuid4().hex}")
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All epochs written under ``root`` (with an ``epoch`` column); empty
-    with the given schema when nothing was written."""
-    try:
-        return spark.read.parquet(root)
-    except Exception:
+    """The completed output of every epoch under ``root``, with an ``epoch``
+    column; empty with the given schema when nothing was written."""
+    folders = _completed(spark, root)
+    if not folders:
         return spark.createDataFrame([], f"{schema}, {EPOCH} int")
+    return (
+        spark.read.schema(schema)
+        .parquet(*folders)
+        .withColumn(EPOCH, F.regexp_extract(F.col("_metadata.file_path"), f"/{EPOCH}=([0-9]+)/", 1).cast("int"))
+    )
 
 
 def run_to_end(
@@ -86,8 +111,8 @@ def parse_stream(feed_stream: DataFrame, out: str) -> None:
         parsed = parse_feed(df).persist()
         good = parsed.where(F.col("item").isNotNull()).select("seq", "port", "batch_no", "item")
         bad = parsed.where(F.col("item").isNull()).select("seq", "port", "batch_no", "value")
-        good.write.mode("overwrite").parquet(_epoch_path(f"{out}/items", epoch_id))
-        bad.write.mode("overwrite").parquet(_epoch_path(f"{out}/rejected", epoch_id))
+        write_epoch(good, f"{out}/items", epoch_id)
+        write_epoch(bad, f"{out}/rejected", epoch_id)
         parsed.unpersist()
 
     run_to_end(feed_stream, f"{out}/_checkpoint", sink)
@@ -98,7 +123,7 @@ def quarantine_stream(feed_stream: DataFrame, out: str) -> None:
 
     def sink(df: DataFrame, epoch_id: int) -> None:
         bad = parse_feed(df).where(F.col("item").isNull()).select("seq", "port", "batch_no", "value")
-        bad.write.mode("overwrite").parquet(_epoch_path(f"{out}/rejected", epoch_id))
+        write_epoch(bad, f"{out}/rejected", epoch_id)
 
     run_to_end(feed_stream, f"{out}/_checkpoint_rejected", sink)
 
@@ -120,7 +145,7 @@ def running_counts(feed_stream: DataFrame, out: str) -> None:
     )
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_epoch_path(f"{out}/updates", epoch_id))
+        write_epoch(df, f"{out}/updates", epoch_id)
 
     run_to_end(counts, f"{out}/_checkpoint", sink, output_mode="update")
 
@@ -153,7 +178,7 @@ def running_sketches(feed_stream: DataFrame, specs: DataFrame, out: str) -> None
     )
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_epoch_path(f"{out}/updates", epoch_id))
+        write_epoch(df, f"{out}/updates", epoch_id)
 
     run_to_end(cells, f"{out}/_checkpoint", sink, output_mode="update")
 
@@ -180,7 +205,7 @@ def per_batch_counts(feed_stream: DataFrame, out: str) -> None:
             .groupBy("port", "batch_no", "item")
             .agg(F.count(F.lit(1)).cast("long").alias("freq"))
         )
-        counts.write.mode("overwrite").parquet(_epoch_path(f"{out}/counts", epoch_id))
+        write_epoch(counts, f"{out}/counts", epoch_id)
 
     run_to_end(feed_stream, f"{out}/_checkpoint", sink)
 
@@ -252,9 +277,7 @@ def ingest_until_threshold(
             .persist()
         )
         accepted = decided.where("accepted").select("port", "batch_no")
-        counts.join(accepted, ["port", "batch_no"]).write.mode("overwrite").parquet(
-            _epoch_path(f"{out}/accepted", epoch_id)
-        )
+        write_epoch(counts.join(accepted, ["port", "batch_no"]), f"{out}/accepted", epoch_id)
         new_gate = decided.groupBy("port").agg(
             (
                 F.coalesce(F.first("prior_total", ignorenulls=True), F.lit(0))
@@ -268,7 +291,7 @@ def ingest_until_threshold(
         carried = prior.join(new_gate.select("port"), "port", "left_anti").select(
             "port", F.col("prior_total").cast("long").alias("total"), F.col("prior_last").cast("long").alias("last_batch")
         )
-        new_gate.unionByName(carried).write.mode("overwrite").parquet(_epoch_path(f"{out}/gate", epoch_id))
+        write_epoch(new_gate.unionByName(carried), f"{out}/gate", epoch_id)
         decided.unpersist()
         parsed.unpersist()
 

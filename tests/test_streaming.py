@@ -100,8 +100,8 @@ def test_running_jobs_equal_batch_after_restart(spark, feed_dir, tmp_path):
     }
     assert got_cells == want_cells
 
-    items = spark.read.parquet(f"{out_parse}/items").drop("epoch")
-    bad = spark.read.parquet(f"{out_parse}/rejected").drop("epoch")
+    items = fs.read_epochs(spark, f"{out_parse}/items", "seq bigint, port int, batch_no bigint, item bigint")
+    bad = fs.read_epochs(spark, f"{out_parse}/rejected", "seq bigint, port int, batch_no bigint, value string")
     assert items.count() + bad.count() == len(rows)
     assert sorted(r.item for r in items.collect()) == sorted(r.item for r in good.collect())
 
