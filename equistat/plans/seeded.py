@@ -7,6 +7,8 @@ in the starting-center table; the seed is fixed so runs repeat.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from equistat.operators.assign import Problems, cluster_stats
 from equistat.operators.lloyd import lloyd
 from equistat.operators.seeding import fit_centers
 from equistat.plans.clustering import MAX_ITER, TOL, run_inputs, with_methods
-from equistat.sources.generator import generate_points
+from equistat.sources.generator import RADIUS, generate_points
 from equistat.sources.params import collect_bounded
 
 SEED = 42
@@ -119,3 +121,33 @@ def generate_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = res.costs.join(it, "method").select("method", "n", "n_a", "n_b", "phi", "delta", "iterations")
     gen.unpersist()
     return out
+
+
+def generated_fairness_by_k(spark: SparkSession, tables_dir: str, k_values: tuple = (2, 3, 4, 5, 6, 7)) -> DataFrame:
+    """The imbalance experiment across K.
+
+    For every K, generates as many synthetic A/B points as the ring dataset
+    has valid points (K clusters on a circle of radius 10), then runs
+    standard and fair k-means from the K true cluster centers.  All K and
+    both methods are problems of one Lloyd run, so each pass over the
+    generated points serves them all.  Returns ``k, method, n, n_a, n_b,
+    phi, delta, iterations``.
+    """
+    _, points = run_inputs(spark, tables_dir)
+    n = points.where(F.col("dataset") == GENERATOR_DATASET).count()
+    gen = None
+    starts = []
+    for k in k_values:
+        part = generate_points(spark, n, k, SEED).select(F.lit(k).alias("scope"), "features", "grp")
+        gen = part if gen is None else gen.unionByName(part)
+        for i in range(k):
+            angle = 2 * math.pi * i / k
+            starts.append((k, k, i, [RADIUS * math.cos(angle), RADIUS * math.sin(angle)]))
+    gen = gen.persist()
+    start = spark.createDataFrame(starts, "k int, scope int, cluster_id int, center array<double>")
+    both = with_methods(start)
+    res = lloyd(gen, both, ["method", "k"], "scope", max_iter=MAX_ITER, tol=TOL, method_col="method")
+    it = res.centers.groupBy("method", "k").agg(F.max("iterations").alias("iterations"))
+    out = res.costs.join(it, ["method", "k"]).select("k", "method", "n", "n_a", "n_b", "phi", "delta", "iterations")
+    gen.unpersist()
+    return out

@@ -46,3 +46,11 @@ def test_generate_and_compare_uses_the_ring_size(spark, sf001):
         assert r.n == n and r.n_a + r.n_b == n
         assert r.n_a == (10 * n) // 11
         assert r.delta <= r.phi + 1e-12
+
+
+def test_generated_fairness_by_k_rows(spark, sf001):
+    n = _valid_counts(spark, sf001)[seeded.GENERATOR_DATASET]
+    rows = seeded.generated_fairness_by_k(spark, sf001, k_values=(2, 3)).collect()
+    assert sorted((r.k, r.method) for r in rows) == [(2, "fair"), (2, "standard"), (3, "fair"), (3, "standard")]
+    for r in rows:
+        assert r.n == n and r.n_a == (10 * n) // 11 and r.delta <= r.phi + 1e-12
