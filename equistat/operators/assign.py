@@ -95,9 +95,18 @@ class Problems:
         if unrolled(self.kmax, self.dmax):
             for name in center_columns(self.kmax, self.dmax):
                 gfields.append(StructField(name, IntegerType() if name.startswith("cid_") else DoubleType()))
-        self.flat = values_frame(spark, flat, self.schema)
+        self._spark = spark
+        self._flat_rows = flat
+        self._flat = None
         self.grouped = values_frame(spark, grouped, StructType(gfields))
 
+    @property
+    def flat(self) -> DataFrame:
+        """``key..., scope, cluster_id, center``, one row per center."""
+        if self._flat is None:
+            self._flat = values_frame(self._spark, self._flat_rows, self.schema)
+        return self._flat
+
     @classmethod
     def from_frame(cls, centers: DataFrame, key: Sequence[str], scope: str) -> "Problems":
         cols = [*key, scope, "cluster_id", "center"]
