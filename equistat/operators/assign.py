@@ -115,7 +115,9 @@ class Problems:
 
 
 def _no_problems(points: DataFrame, problems: Problems, cols: str) -> DataFrame:
-    keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in problems.schema.fields if f.name in problems.key)
+    keys = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in problems.schema.fields if f.name in problems.key
+    )
     return points.sparkSession.createDataFrame([], f"{keys}, {cols}" if keys else cols)
 
 
@@ -126,7 +128,8 @@ def assign(points: DataFrame, problems: Problems, keep: Sequence[str] = ()) -> D
     spark = points.sparkSession
     if problems.kmax == 0:
         kept = "".join(f"{points.schema[k].name} {points.schema[k].dataType.simpleString()}, " for k in keep)
-        return _no_problems(points, problems, f"{kept}features array<double>, grp string, cluster_id int, sq_dist double")
+        cols = f"{kept}features array<double>, grp string, cluster_id int, sq_dist double"
+        return _no_problems(points, problems, cols)
     with temp_views(spark, pts=points, cents=problems.grouped) as v:
         return spark.sql(
             assigned_sql(v["pts"], v["cents"], problems.key, problems.scope, problems.kmax, problems.dmax, keep)

@@ -119,7 +119,14 @@ def hash_items_both(items: DataFrame, rows: list, keep: Sequence[str]) -> DataFr
     return (
         items.select(*keep, F.explode(F.array(*structs)).alias("_h"))
         .select(*keep, h["spec_id"].alias("spec_id"), h["row_id"].alias("row_id"), F.explode(both).alias("_k"))
-        .select(*keep, F.col("_k.kind").alias("kind"), "spec_id", "row_id", F.col("_k.bucket").alias("bucket"), F.col("_k.sign").cast("int").alias("sign"))
+        .select(
+            *keep,
+            F.col("_k.kind").alias("kind"),
+            "spec_id",
+            "row_id",
+            F.col("_k.bucket").alias("bucket"),
+            F.col("_k.sign").cast("int").alias("sign"),
+        )
     )
 
 
@@ -197,7 +204,9 @@ def relative_error(freq: Column, est: Column) -> Column:
     return F.abs(freq - est) / freq
 
 
-def sketch_accuracy(hitters: DataFrame, est_cm: DataFrame, est_cs: DataFrame, keys: Sequence[str] = ("port",)) -> DataFrame:
+def sketch_accuracy(
+    hitters: DataFrame, est_cm: DataFrame, est_cs: DataFrame, keys: Sequence[str] = ("port",)
+) -> DataFrame:
     """Mean relative error of both sketches over the heavy hitters.
 
     ``keys..., spec_id, n_hitters, avg_err_cm, avg_err_cs``; one row per key

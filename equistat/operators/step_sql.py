@@ -64,7 +64,9 @@ def distances_sql(feat: str, c: str, kmax: int, dmax: int) -> list[str]:
     return out
 
 
-def assigned_sql(points: str, grouped: str, key: Sequence[str], scope: str, kmax: int, dmax: int, keep: Sequence[str] = ()) -> str:
+def assigned_sql(
+    points: str, grouped: str, key: Sequence[str], scope: str, kmax: int, dmax: int, keep: Sequence[str] = ()
+) -> str:
     """Every point with every problem of its scope and its nearest center:
     ``key..., keep..., features, grp, cluster_id, sq_dist``.
 

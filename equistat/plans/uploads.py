@@ -89,7 +89,10 @@ def fair_vs_standard_per_upload(spark: SparkSession, tables_dir: str) -> DataFra
     # one problem per file: the routing run's K centers (a parameter table,
     # collected with a size check) repeated for every file
     cents = [
-        F.struct(F.lit(r["cluster_id"]).cast("int").alias("cluster_id"), F.lit(list(r["center"])).cast("array<double>").alias("center"))
+        F.struct(
+            F.lit(r["cluster_id"]).cast("int").alias("cluster_id"),
+            F.lit(list(r["center"])).cast("array<double>").alias("center"),
+        )
         for r in collect_bounded(start.select("cluster_id", "center").orderBy("cluster_id"))
     ]
     per_file = (

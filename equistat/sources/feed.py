@@ -80,7 +80,9 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def read_item_lines_stream(spark: SparkSession, fmt: str = "socket", port_value: int | None = None, **options) -> DataFrame:
+def read_item_lines_stream(
+    spark: SparkSession, fmt: str = "socket", port_value: int | None = None, **options
+) -> DataFrame:
     """A stream of raw item lines from any line source, shaped like the feed.
 
     ``fmt`` and ``options`` go to ``spark.readStream`` (for example

@@ -91,7 +91,8 @@ def run_to_end(
     writer = (
         stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     )
-    q: StreamingQuery = (writer.trigger(processingTime="1 second") if live else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime="1 second") if live else writer.trigger(availableNow=True)
+    q: StreamingQuery = writer.start()
     last_seen = -1
     while q.isActive:
         q.awaitTermination(1)
@@ -289,7 +290,9 @@ def ingest_until_threshold(
         )
         # ports seen before but absent from this micro-batch keep their state
         carried = prior.join(new_gate.select("port"), "port", "left_anti").select(
-            "port", F.col("prior_total").cast("long").alias("total"), F.col("prior_last").cast("long").alias("last_batch")
+            "port",
+            F.col("prior_total").cast("long").alias("total"),
+            F.col("prior_last").cast("long").alias("last_batch"),
         )
         write_epoch(new_gate.unionByName(carried), f"{out}/gate", epoch_id)
         decided.unpersist()
