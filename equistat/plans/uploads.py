@@ -114,3 +114,39 @@ def export_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     centers, points = run_inputs(spark, tables_dir)
     lines = write_points_text(points, job_dir(spark, "export_points_text"), by="dataset")
     return lines.select("point_id", "dataset", "line")
+
+
+def upload_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of uploads per upload day and file kind.
+
+    The day and kind come from upload paths shaped ``.../<day>/<kind>_...``
+    (other paths fall under null).  Per day and kind: files, lines, good
+    lines, lines per rejection reason, and the share of lines whose
+    coordinate count differs from their file's dimension.
+    """
+    judged = _judged(spark, tables_dir)
+    day = F.regexp_extract("file_name", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    kind = F.regexp_extract("file_name", r"/([A-Za-z0-9]+)_[^/]*$", 1)
+    tagged = judged.select(
+        F.when(day != "", day).alias("day"),
+        F.when(kind != "", kind).alias("kind"),
+        "file_name",
+        "reason",
+    )
+    reasons = [
+        "blank",
+        "no_coordinates",
+        "header",
+        "bad_number",
+        "empty_coordinate",
+        "not_finite",
+        "empty_label",
+        "wrong_dim",
+    ]
+    return tagged.groupBy("day", "kind").agg(
+        F.countDistinct("file_name").alias("n_files"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_good"),
+        *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in reasons],
+        (F.count_if(F.col("reason") == "wrong_dim") / F.count(F.lit(1))).alias("wrong_dim_share"),
+    )
