@@ -44,6 +44,41 @@ good AS (
 )
 """.replace("__WS__", WHITE_SPACE)
 
+REJECTED_POINT_LINES_SQL = (
+    "WITH "
+    + LINES_CTE
+    + r""",
+classed AS (
+  SELECT j.*,
+         list_transform(j.coords, lambda c: CASE
+             WHEN c = '' THEN 2
+             WHEN regexp_full_match(c, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 0
+             WHEN regexp_full_match(c, '(?i)[+-]?(nan|inf|infinity)') THEN 1
+             ELSE 3 END) AS classes,
+         list_bool_and(list_transform(j.coords, lambda c:
+             regexp_full_match(c, '[A-Za-z_][A-Za-z0-9_ ]*')
+             AND NOT regexp_full_match(c, '(?i)[+-]?(nan|inf|infinity)'))) AS header_like
+  FROM judged j
+),
+reasoned AS (
+  SELECT c.line_id, c.file_name, c.line_no, c.line,
+         CASE WHEN c.t = '' THEN 'blank'
+              WHEN c.n_coords < 1 THEN 'no_coordinates'
+              WHEN c.header_like THEN 'header'
+              WHEN list_max(c.classes) = 3 THEN 'bad_number'
+              WHEN list_max(c.classes) = 2 THEN 'empty_coordinate'
+              WHEN list_max(c.classes) = 1 THEN 'not_finite'
+              WHEN NOT list_bool_and(list_transform(c.coords, lambda x: NOT isinf(TRY_CAST(x AS DOUBLE))))
+                THEN 'not_finite'
+              WHEN c.label = '' THEN 'empty_label'
+              WHEN d.dim IS NULL OR c.n_coords <> d.dim THEN 'wrong_dim'
+         END AS reason
+  FROM classed c LEFT JOIN dims d ON d.file_name = c.file_name
+)
+SELECT line_id, file_name, line_no, line, reason FROM reasoned WHERE reason IS NOT NULL
+"""
+)
+
 LOAD_POINT_FILES_SQL = "WITH " + LINES_CTE + "SELECT line_id, file_name, line_no, features, grp FROM good"
 
 POINT_FILE_REPORT_SQL = (

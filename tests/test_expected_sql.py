@@ -37,6 +37,7 @@ CASES = {
         ["run_id", "cluster_id"],
     ),
     "load_point_files": (uploads.load_point_files, usql.LOAD_POINT_FILES_SQL, ["line_id"]),
+    "rejected_point_lines": (uploads.rejected_point_lines, usql.REJECTED_POINT_LINES_SQL, ["line_id"]),
     "point_file_report": (uploads.point_file_report, usql.POINT_FILE_REPORT_SQL, ["file_name"]),
     "export_points_text": (uploads.export_points_text, usql.EXPORT_POINTS_TEXT_SQL, ["point_id"]),
     "item_frequencies": (feeds.item_frequencies, fsql.ITEM_FREQUENCIES_SQL, ["port", "item"]),
@@ -99,7 +100,9 @@ def test_job_rows_match_sql(spark, sf001, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["item_frequencies", "stream_totals", "group_totals", "load_point_files"])
+@pytest.mark.parametrize(
+    "name", ["item_frequencies", "stream_totals", "group_totals", "load_point_files", "rejected_point_lines"]
+)
 def test_odd_tables(spark, odd, name):
     job, sql, key = CASES[name]
     assert_same(job(spark, odd), sql, odd, key, tol=1e-7)
