@@ -45,12 +45,15 @@ def _power(of: int, n: int) -> np.ndarray:
 class TextBlock:
     """Some whole texts: ``data`` holds their bytes, ``offsets`` where each begins."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, letters: np.ndarray | None = None):
+        """``letters`` replaces every byte by its entry, such as capitals by small letters."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
         self.data = whole[ends[0] : ends[-1]]
+        if letters is not None:
+            self.data = letters[self.data]
         self.offsets = ends - ends[0]
         self.n = len(texts)
 
@@ -139,7 +142,9 @@ def repeats(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return later, shared
 
 
-def blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, TextBlock]]:
+def blocks(
+    texts: pa.Array, max_bytes: int = 1 << 20, letters: np.ndarray | None = None
+) -> Iterator[tuple[int, int, TextBlock]]:
     """Cut a column into runs of rows of about max_bytes; a longer text stands alone.
 
     Yields first row, end row and their block.  Small blocks keep the temporary
@@ -150,5 +155,5 @@ def blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int
     while at < len(texts):
         before = sizes[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
-        yield at, end, TextBlock(texts[at:end])
+        yield at, end, TextBlock(texts[at:end], letters)
         at = end
