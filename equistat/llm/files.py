@@ -26,12 +26,12 @@ def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     uri = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
     store, path = locate(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    return uri, store.open_output_stream(path)
+    return uri, store.open_output_stream(path, compression=None)
 
 
 def write(uri: str) -> pa.NativeFile:
     store, path = locate(uri)
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)
 
 
 def read(uri: str) -> pa.NativeFile:
