@@ -31,9 +31,12 @@ from equistat.session import job_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches a document gets, and shingles in each: a pair of similarity 0.8
-#: shares none of them once in 100,000 pairs.
-SKETCHES = 16
-SKETCH_SHINGLES = 3
+#: shares none of them once in 100,000 pairs.  With fewer shingles in a sketch,
+#: documents that merely share a passage would meet too often.
+SKETCHES, SKETCH_SHINGLES = 40, 6
+#: Texts of few shingles get further sketches of two; both kinds overlap in size so
+#: that similar texts always have one in common.
+SHORT_SHINGLES, SHORT_SKETCHES = 15, 16
 
 _SEEDS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -65,16 +68,17 @@ def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return labelled, np.searchsorted(text, np.arange(block.n + 1))
 
 
-def sketch(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Texts x SKETCHES: the smallest shingles under each random order, joined in text order."""
+def sketch(labelled: np.ndarray, first: np.ndarray, sketches: int, length: int) -> np.ndarray:
+    """Texts x sketches: the smallest shingles under each random order, joined in text order."""
     sizes = np.diff(first)
     text_of = np.repeat(np.arange(len(sizes)), sizes)
     # few shingles of a long text can be among the smallest; texts left short are done in full
-    bound = np.where(sizes > 24, np.uint64(2**63) // np.maximum(sizes, 1).astype(np.uint64) * np.uint64(24), np.uint64(2**64 - 1))
-    bounds = bound[text_of]
-    out = np.zeros((len(sizes), SKETCHES), np.uint64)
-    need = np.minimum(sizes, SKETCH_SHINGLES)
-    for r, (seed, odd) in enumerate(_SEEDS):
+    enough = 6 * length
+    bound = np.uint64(2**63) // np.maximum(sizes, 1).astype(np.uint64) * np.uint64(enough)
+    bounds = np.where(sizes > enough, bound, np.uint64(2**64 - 1))[text_of]
+    out = np.zeros((len(sizes), sketches), np.uint64)
+    need = np.minimum(sizes, length)
+    for r, (seed, odd) in enumerate(_SEEDS[:sketches]):
         value = (labelled ^ seed) * odd
         value ^= value >> np.uint64(31)
         low = value <= bounds
@@ -83,17 +87,31 @@ def sketch(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
             low |= lacking[text_of]
         at = np.flatnonzero(low)
         at = at[np.lexsort((value[at], text_of[at]))]
-        rank = np.arange(len(at)) - np.searchsorted(text_of[at], text_of[at])
-        at = np.sort(at[rank < SKETCH_SHINGLES])
-        place = np.arange(len(at)) - np.searchsorted(text_of[at], text_of[at])
-        joined = np.full(len(sizes), r + 1, np.uint64)
-        for i in range(SKETCH_SHINGLES):
-            here = at[place == i]
-            joined[text_of[here]] = mix(joined[text_of[here]] * np.uint64(31) + labelled[here])
+        begin = np.searchsorted(text_of[at], np.arange(len(sizes)))
+        at = np.sort(at[np.arange(len(at)) - begin[text_of[at]] < length])
+        begin = np.concatenate([[0], np.cumsum(need)[:-1]])
+        joined = np.full(len(sizes), 64 * length + r, np.uint64)
+        for i in range(length):
+            more = need > i
+            joined[more] = mix(joined[more] * np.uint64(31) + labelled[at[begin[more] + i]])
         out[:, r] = joined
     return out
 
 
+def keys_of(labelled: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """All sketches of each text."""
+    keys = sketch(labelled, first, SKETCHES, SKETCH_SHINGLES)
+    short = np.flatnonzero(np.diff(first) <= SHORT_SHINGLES)
+    ends = np.concatenate([[0], np.cumsum(np.diff(first)[short])])
+    few = labelled[np.isin(np.repeat(np.arange(len(keys)), np.diff(first)), short)]
+    more = np.zeros((len(keys), SHORT_SKETCHES), np.uint64)
+    more[short] = sketch(few, ends, SHORT_SKETCHES, 2)
+    used = np.ones((len(keys), SKETCHES + SHORT_SKETCHES), bool)
+    used[:, SKETCHES:] = np.isin(np.arange(len(keys)), short)[:, None]
+    offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.hstack([keys, more])[used].view(np.int64)))
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sequences align to at least the similarity.
 
@@ -127,9 +145,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start, end, block in blocks(batch["text"]):
             labelled, first = shingles(block)
-            keys = sketch(labelled, first)
             sizes = np.diff(first)
-            codes = labelled.astype(np.uint32)
             weight = np.arange(len(labelled), dtype=np.uint64) - np.repeat(first[:-1], sizes).astype(np.uint64)
             sums = np.zeros((2, len(labelled) + 1), np.uint64)
             np.cumsum(mix(labelled ^ weight), out=sums[0, 1:])
@@ -140,11 +156,19 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "same_a": pa.array(same[0]),
                 "same_b": pa.array(same[1]),
                 "size": pa.array(sizes),
-                "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), SKETCHES).cast(pa.list_(pa.int64())),
-                "codes": pa.array([codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:], strict=True)], pa.binary()),
+                "keys": keys_of(labelled, first),
             })
 
 
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end, block in blocks(batch["text"]):
+            labelled, first = shingles(block)
+            codes = labelled.astype(np.uint32)
+            each = [codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
+            yield pa.record_batch({"a": batch["a"][start:end], "codes": pa.array(each, pa.binary())})
+
+
 def _verified(similarity: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,11 +197,11 @@ def near_duplicate_groups(
     texts = docs.select(F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>, codes binary"
+    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>"
     (
         texts.select("text", F.struct("row", "id", "text_hash").alias("row"))
         .mapInArrow(_fingerprints, schema)
-        .select("row.*", "same_a", "same_b", "size", "keys", "codes")
+        .select("row.*", "same_a", "same_b", "size", "keys")
         .write.parquet(f"{at}/prints")
     )
     prints = spark.read.parquet(f"{at}/prints")
@@ -187,14 +211,15 @@ def near_duplicate_groups(
     same = ["same_a", "same_b", "size"]
     copies = with_words.groupBy(*same).agg(F.min("row").alias("node"))
     firsts = with_words.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = firsts.select(F.explode("keys").alias("key"), F.col("row").alias("a"))
+    entries = firsts.select(F.explode("keys").alias("key"), F.col("row").alias("a"), "size")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = entries.join(shared, "key").checkpoint()
     degree = entries.groupBy("a").agg(F.sum("n").alias("degree"))
     by_degree = Window.partitionBy("key").orderBy(F.desc("degree"), "a")
-    entries = entries.join(degree, "a").select("key", "a", F.row_number().over(by_degree).alias("place")).checkpoint()
-    codes = prints.join(degree.selectExpr("a row"), "row", "left_semi").select(F.col("row").alias("a"), "codes")
-    codes.write.parquet(f"{at}/codes")
+    entries = entries.join(degree, "a").select("key", "a", "size", F.row_number().over(by_degree).alias("place")).checkpoint()
+    wanted = prints.join(degree.selectExpr("a row"), "row", "left_semi").selectExpr("row a", "id own", "text_hash own_hash")
+    found = texts.drop("row").join(wanted, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash")))
+    found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(f"{at}/codes")
     codes = spark.read.parquet(f"{at}/codes")
 
     links = spark.createDataFrame([], "a long, b long")
@@ -202,15 +227,16 @@ def near_duplicate_groups(
     entries = entries.withColumn("root", F.col("a"))
     first, width = 1, 1
     while not entries.isEmpty():
-        pivot = F.struct(F.col("a").alias("b"), "place", "root")
+        pivot = F.struct(F.col("a").alias("b"), "size", "place", "root")
         pivots = entries.where(f"place < {first + width}").groupBy("key").agg(F.collect_list(pivot).alias("pivots"))
-        pairs = (
-            entries.join(pivots, "key")
-            .select("a", "place", "root", F.explode("pivots").alias("p"))
-            .where("place > p.place and root <> p.root")
-            .select("a", "p.b")
-            .distinct()
+        untried = F.filter(
+            "pivots",
+            lambda p: (p["place"] < F.col("place"))
+            & (p["root"] != F.col("root"))
+            # texts of too different length cannot be similar
+            & (F.least(p["size"], "size") >= similarity * F.greatest(p["size"], "size")),
         )
+        pairs = entries.join(pivots, "key").select("a", F.explode(untried["b"]).alias("b")).distinct()
         found = (
             pairs.join(codes, "a")
             .join(codes.selectExpr("a b", "codes pivot_codes"), "b")
@@ -224,7 +250,7 @@ def near_duplicate_groups(
         first, width = first + width, 2 * width
         entries = (
             entries.where(f"place >= {first}")
-            .select("key", "a", "place")
+            .select("key", "a", "size", "place")
             .join(roots.selectExpr("node a", "root"), "a", "left")
             .withColumn("root", F.coalesce("root", "a"))
         )
