@@ -9,7 +9,6 @@ from equistat.functions.text import (
 )
 from equistat.functions.vectors import (
     all_finite,
-    nearest,
     sq_dist,
     sq_norm,
 )
@@ -22,7 +21,6 @@ __all__ = [
     "parse_int64",
     "strip_ws",
     "all_finite",
-    "nearest",
     "sq_dist",
     "sq_norm",
 ]

@@ -29,21 +29,3 @@ def all_finite(arr: Column) -> Column:
         & (x != F.lit(float("inf")))
         & (x != F.lit(float("-inf"))),
     )
-
-
-def nearest(features: Column, centers: Column) -> Column:
-    """Nearest center of a point as ``struct(d, cluster_id)``.
-
-    ``centers`` is an array of ``struct(cluster_id, center)``.  Structs order
-    by their first field and then the second, so the minimum is the least
-    squared distance, with the lowest cluster id on ties.
-    """
-    return F.array_min(
-        F.transform(
-            centers,
-            lambda c: F.struct(
-                sq_dist(features, c["center"]).alias("d"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
-        )
-    )

@@ -91,26 +91,31 @@ def _fold_sq(a: list, b: list) -> float:
     return s
 
 
-def _bisect(fa: float, fb: float, terms: list) -> list:
-    """The same bisection as :func:`equistat.operators.step_sql.bisection_sql`."""
-    g = 0.5
-    xs: list = []
-    for t in range(1, BISECTION_STEPS + 1):
-        xs = []
-        for a, b, l in terms:
-            den = g * a + (1.0 - g) * b
-            xs.append(0.0 if den == 0.0 else (1.0 - g) * b * l / den)
-        f_a, f_b = fa, fb
-        sa = 0.0
-        sb = 0.0
-        for (a, b, l), x in zip(terms, xs):
-            sa = sa + a * x * x
-            sb = sb + b * (l - x) * (l - x)
-        f_a, f_b = fa + sa, fb + sb
-        if abs(f_a - f_b) < 1e-8:
+def _balanced_shifts(cost_a: float, cost_b: float, pairs: list) -> list:
+    """How far each center goes from its cluster's A mean towards its B mean.
+
+    ``pairs`` holds, per mixed cluster, the A share, the B share and the distance
+    between the two means.  One weight on group A decides all shifts; it is halved
+    in on until both groups' costs agree, by the rule of
+    :func:`equistat.operators.step_sql.bisection_sql`.
+    """
+    weight, step = 0.5, 0.25
+    shifts: list = []
+    for _ in range(BISECTION_STEPS):
+        shifts, added_a, added_b = [], 0.0, 0.0
+        for a, b, apart in pairs:
+            pull_b = (1.0 - weight) * b
+            pull = weight * a + pull_b
+            shift = pull_b * apart / pull if pull else 0.0
+            shifts.append(shift)
+            added_a += a * shift * shift
+            added_b += b * (apart - shift) * (apart - shift)
+        excess = (cost_a + added_a) - (cost_b + added_b)
+        if abs(excess) < 1e-8:
             break
-        g = g + 2.0 ** -(t + 1) if f_a > f_b else g - 2.0 ** -(t + 1)
-    return xs
+        weight += step if excess > 0 else -step
+        step /= 2
+    return shifts
 
 
 def update_problem(clusters: list, method: str = "fair", coupling: str = "cluster") -> list:
@@ -151,7 +156,7 @@ def update_problem(clusters: list, method: str = "fair", coupling: str = "cluste
         if coupling == "cluster":
             for p in prepared:
                 if p["mixed"]:
-                    p["x"] = _bisect(p["fa"], p["fb"], [(p["a"], p["b"], p["l"])])[0]
+                    p["x"] = _balanced_shifts(p["fa"], p["fb"], [(p["a"], p["b"], p["l"])])[0]
         elif coupling == "global":
             fa_all = 0.0
             fb_all = 0.0
@@ -159,7 +164,7 @@ def update_problem(clusters: list, method: str = "fair", coupling: str = "cluste
                 fa_all = fa_all + (p["fa"] if p["fa"] is not None else 0.0)
                 fb_all = fb_all + (p["fb"] if p["fb"] is not None else 0.0)
             order = sorted((i for i, p in enumerate(prepared) if p["mixed"]), key=lambda i: clusters[i]["cluster_id"])
-            xs = _bisect(fa_all, fb_all, [(prepared[i]["a"], prepared[i]["b"], prepared[i]["l"]) for i in order])
+            xs = _balanced_shifts(fa_all, fb_all, [(prepared[i]["a"], prepared[i]["b"], prepared[i]["l"]) for i in order])
             for i, x in zip(order, xs):
                 prepared[i]["x"] = x
         else:

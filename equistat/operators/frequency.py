@@ -4,9 +4,9 @@ All functions take the good items of a feed (``port, batch_no, item`` ...)
 and group by a list of key columns (``port`` by default), so the same code
 serves per-feed and all-feeds reports.
 
-Top-K uses ``rank()`` / ``row_number()`` filters; Spark plans these with a
-partial per-partition limit before the shuffle, so only candidate rows cross
-the network and no task sorts a whole feed's items.
+Top-K uses ``row_number()`` filters; Spark plans these with a partial
+per-partition limit before the shuffle, so only K rows of a task cross the
+network and no task sorts a whole feed's items.
 """
 
 from __future__ import annotations
@@ -46,7 +46,11 @@ def top_k_with_ties(df: DataFrame, keys: Sequence[str], value: str, k: int) -> D
     if k < 1:
         raise ValueError("K must be at least 1")
     w = Window.partitionBy(*keys).orderBy(F.desc(value))
-    return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k).drop("_rk")
+    first = df.select(*keys, value, F.row_number().over(w).alias("_place")).where(F.col("_place") <= k)
+    least = first.groupBy(*keys).agg(F.min(value).alias("_least"))
+    # ties stay where they are: only K rows a key reach the window
+    found = df.join(least, list(keys)) if keys else df.crossJoin(F.broadcast(least))
+    return found.where(F.col(value) >= F.col("_least")).select(*df.columns)
 
 
 def heavy_hitters(counts: DataFrame, k: int, keys: Sequence[str] = ("port",)) -> DataFrame:

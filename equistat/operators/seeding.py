@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,10 @@ def fit_centers(points: DataFrame, k_by_dataset: dict, max_iter: int, seed: int,
     rows = []
     for dataset, k in sorted(k_by_dataset.items()):
         part = points.where(F.col("dataset") == dataset).select(array_to_vector("features").alias("features"))
-        if k < 2:
-            raise ValueError("Spark ML k-means needs K >= 2")
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol).fit(part)
-        for i, c in enumerate(model.clusterCenters()):
+        if k == 1:  # Spark ML refuses one center; k-means ends at the mean from any start
+            centers = [part.select(Summarizer.mean(F.col("features"))).first()[0]]
+        else:
+            centers = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol).fit(part).clusterCenters()
+        for i, c in enumerate(centers):
             rows.append((dataset, i, [float(x) for x in c]))
     return values_frame(points.sparkSession, rows, CENTERS_SCHEMA)

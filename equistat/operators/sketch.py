@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 from equistat.functions.hashing import affine_bucket, parity_sign
 from equistat.sources.params import collect_bounded
 
-# Above this many cells a sketch is joined by shuffle rather than broadcast.
-BROADCAST_CELLS = 2_000_000
-
 KINDS = ("cm", "cs")
 
 
@@ -167,13 +164,6 @@ def merge_sketches(cells: DataFrame, keys: Sequence[str] = ("port",)) -> DataFra
     )
 
 
-def _sized_for_join(cells: DataFrame) -> DataFrame:
-    """Broadcast a sketch only when its counted size is within the bound."""
-    cells = cells.persist()
-    n = cells.count()
-    return F.broadcast(cells) if n <= BROADCAST_CELLS else cells
-
-
 def estimate(
     keys_df: DataFrame,
     cells: DataFrame,
@@ -191,12 +181,16 @@ def estimate(
     """
     rows = spec_rows(specs, spec_ids)
     hashed = hash_items(keys_df.select(*keys, "item"), rows, kind, [*keys, "item"])
-    looked = hashed.join(_sized_for_join(cells), [*keys, "spec_id", "row_id", "bucket"], "left")
+    looked = hashed.join(cells, [*keys, "spec_id", "row_id", "bucket"], "left")
     value = F.col("sign") * F.coalesce(F.col("counter"), F.lit(0))
     if kind == "cm":
         est = F.min(value).cast("long").alias("est_cm")
     else:
-        est = F.median(value.cast("double")).alias("est_cs")
+        # one value for each hash row of the spec
+        ordered = F.sort_array(F.collect_list(value.cast("double")))
+        n = F.size(ordered)
+        middle = (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+        est = middle.alias("est_cs")
     return looked.groupBy(*keys, "spec_id", "item").agg(est)
 
 

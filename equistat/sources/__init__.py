@@ -11,8 +11,6 @@ from equistat.sources.feed import (
 from equistat.sources.params import read_sketch_specs, read_start_centers
 from equistat.sources.points import (
     dataset_dimensions,
-    filter_group,
-    with_sq_norm,
     read_labelled_points,
     valid_points,
 )
@@ -35,8 +33,6 @@ __all__ = [
     "read_sketch_specs",
     "read_start_centers",
     "dataset_dimensions",
-    "filter_group",
-    "with_sq_norm",
     "read_labelled_points",
     "valid_points",
     "POINT_LINES_SCHEMA",

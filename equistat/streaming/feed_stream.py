@@ -240,7 +240,9 @@ def ingest_until_threshold(
     earlier micro-batches stored, writes its accepted counts under
     ``out/accepted`` and its new gate state under ``out/gate``; replaying a
     micro-batch rewrites the same two folders and changes nothing.
-    A recorded batch is expected to arrive whole within one micro-batch.
+    A batch split over several micro-batches is still taken whole, and so is one
+    that comes after a later batch was accepted.  Lines without a batch number,
+    as a live text source gives them, form one batch for each micro-batch.
 
     The query ends at the end of the available input; with ``live=True`` it
     keeps reading until every feed in ``ports`` has reached the threshold.
@@ -259,7 +261,9 @@ def ingest_until_threshold(
                 F.max_by("last_batch", EPOCH).alias("prior_last"),
             )
         )
-        parsed = parse_feed(df).persist()
+        # lines read live carry no batch number; each micro-batch is one batch then
+        numbered = df.withColumn("batch_no", F.coalesce("batch_no", F.lit(epoch_id).cast("long")))
+        parsed = parse_feed(numbered).persist()
         counts = (
             parsed.where(F.col("item").isNotNull())
             .groupBy("port", "batch_no", "item")
@@ -274,7 +278,11 @@ def ingest_until_threshold(
                 "before",
                 F.coalesce(F.col("prior_total"), F.lit(0)) + F.coalesce(F.sum("n_items").over(w), F.lit(0)),
             )
-            .withColumn("accepted", F.col("before") < F.lit(threshold))
+            # a batch that an earlier micro-batch began to accept is taken whole
+            .withColumn(
+                "accepted",
+                (F.col("before") < F.lit(threshold)) | F.coalesce(F.col("batch_no") <= F.col("prior_last"), F.lit(False)),
+            )
             .persist()
         )
         accepted = decided.where("accepted").select("port", "batch_no")

@@ -133,3 +133,24 @@ def test_merge_sketches_adds_cells(spark):
     )
     got = {(r.bucket): r.counter for r in sk.merge_sketches(cells).collect()}
     assert got == {4: 1}
+
+
+def test_counts_follow_a_replaced_feed(spark, tmp_path):
+    """No job keeps rows of a table that has changed since."""
+    from equistat.plans import feeds
+
+    def replace(values):
+        rows = [(i, 8886, 0, v) for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, "seq long, port int, batch_no long, value string")
+        df.selectExpr("seq", "port", "batch_no", "timestamp'2026-11-06' sent_at", "value").write.mode("overwrite").parquet(
+            str(tmp_path / "item_feed.parquet")
+        )
+
+    specs = [(3, 2, 16, 8191, r, 3 + r, 1, 5 + r, 2, 7 + r, 3) for r in range(2)]
+    names = "spec_id int, depth int, width int, prime long, row_id int, cm_a long, cm_b long, cs_a long, cs_b long, sign_a long, sign_b long"
+    spark.createDataFrame(specs, names).write.parquet(str(tmp_path / "sketch_specs.parquet"))
+    replace(["1", "1", "2"])
+    assert [(r.item, r.freq) for r in feeds.top_k_listing(spark, str(tmp_path)).orderBy("rank").collect()] == [(1, 2), (2, 1)]
+    replace(["1", "5", "5", "5"])
+    assert {(r.item, r.freq) for r in feeds.item_frequencies(spark, str(tmp_path)).collect()} == {(1, 1), (5, 3)}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
