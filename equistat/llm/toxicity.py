@@ -115,14 +115,18 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.evidence(block) @ self.curve, -30, 30)))
 
 
-def logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, l2: float = 1e-2) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, l2: float = 1e-2) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method with steps that never lose ground."""
+    loss = lambda w: np.logaddexp(0, x @ w).sum() - y @ (x @ w) + l2 * (w @ w) / 2
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (y - p) - l2 * w
         bend = (x * (p * (1 - p))[:, None]).T @ x + l2 * np.eye(len(w))
-        w = w + np.clip(np.linalg.solve(bend, slope), -5, 5)
+        step = np.linalg.solve(bend, slope)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w + step
     return w
 
 
