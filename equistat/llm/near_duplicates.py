@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equistat.llm.graph import components
@@ -38,6 +39,9 @@ SKETCHES, SKETCH_SHINGLES = 40, 6
 #: that similar texts always have one in common.
 SHORT_SHINGLES, SHORT_SKETCHES = 15, 16
 
+#: Bits of a text's marks, which rule out most unlike pairs before their texts are compared.
+MARK_BITS = 512
+
 _SEEDS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
 
 
@@ -112,6 +116,36 @@ def keys_of(labelled: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.hstack([keys, more])[used].view(np.int64)))
 
 
+def marks(labelled: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """Some bits for each text, of which every shingle flips one.
+
+    Shingles that two texts share flip the same bits, so the texts' marks differ in
+    no more bits than there are shingles in only one of them.
+    """
+    n = len(first) - 1
+    at = np.repeat(np.arange(n), np.diff(first)) * MARK_BITS + (labelled >> np.uint64(33)).astype(np.int64) % MARK_BITS
+    place, times = np.unique(at, return_counts=True)
+    bits = np.zeros(n * MARK_BITS, bool)
+    bits[place[times % 2 == 1]] = True
+    longs = MARK_BITS // 64
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1, dtype=np.int32) * longs), pa.array(np.packbits(bits).view(np.int64))
+    )
+
+
+def may_be_similar(p: Column, similarity: float) -> Column:
+    """Whether a row's text and text ``p`` can reach the similarity, by sizes and marks.
+
+    Similar texts have few shingles of their own; these flip at most as many bits, and
+    past five standard deviations (once in a million pairs) fewer, as some flip back.
+    """
+    long_enough = F.least(p["size"], "size") >= similarity * F.greatest(p["size"], "size")
+    own = (1 - similarity) / (1 + similarity) * (p["size"] + F.col("size"))
+    likely = MARK_BITS / 2 * (1 - F.exp(-2 * own / MARK_BITS)) + 5 * (MARK_BITS / 4) ** 0.5
+    apart = [F.bit_count(p["marks"][i].bitwiseXOR(F.col("marks")[i])) for i in range(MARK_BITS // 64)]
+    return long_enough & (reduce(Column.__add__, apart) <= F.least(own + 1e-6, likely))
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sequences align to at least the similarity.
 
@@ -157,6 +191,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "same_b": pa.array(same[1]),
                 "size": pa.array(sizes),
                 "keys": keys_of(labelled, first),
+                "marks": marks(labelled, first),
             })
 
 
@@ -197,11 +232,11 @@ def near_duplicate_groups(
     texts = docs.select(F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>"
+    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>, marks array<long>"
     (
         texts.select("text", F.struct("row", "id", "text_hash").alias("row"))
         .mapInArrow(_fingerprints, schema)
-        .select("row.*", "same_a", "same_b", "size", "keys")
+        .select("row.*", "same_a", "same_b", "size", "keys", "marks")
         .write.parquet(f"{at}/prints")
     )
     prints = spark.read.parquet(f"{at}/prints")
@@ -216,7 +251,8 @@ def near_duplicate_groups(
     entries = entries.join(shared, "key").checkpoint()
     degree = entries.groupBy("a").agg(F.sum("n").alias("degree"))
     by_degree = Window.partitionBy("key").orderBy(F.desc("degree"), "a")
-    entries = entries.join(degree, "a").select("key", "a", "size", F.row_number().over(by_degree).alias("place")).checkpoint()
+    about = degree.join(prints.selectExpr("row a", "marks"), "a")
+    entries = entries.join(about, "a").select("key", "a", "size", "marks", F.row_number().over(by_degree).alias("place")).checkpoint()
     wanted = prints.join(degree.selectExpr("a row"), "row", "left_semi").selectExpr("row a", "id own", "text_hash own_hash")
     found = texts.drop("row").join(wanted, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash")))
     found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(f"{at}/codes")
@@ -227,14 +263,13 @@ def near_duplicate_groups(
     entries = entries.withColumn("root", F.col("a"))
     first, width = 1, 1
     while not entries.isEmpty():
-        pivot = F.struct(F.col("a").alias("b"), "size", "place", "root")
+        pivot = F.struct(F.col("a").alias("b"), "size", "marks", "place", "root")
         pivots = entries.where(f"place < {first + width}").groupBy("key").agg(F.collect_list(pivot).alias("pivots"))
         untried = F.filter(
             "pivots",
             lambda p: (p["place"] < F.col("place"))
             & (p["root"] != F.col("root"))
-            # texts of too different length cannot be similar
-            & (F.least(p["size"], "size") >= similarity * F.greatest(p["size"], "size")),
+            & may_be_similar(p, similarity),
         )
         pairs = entries.join(pivots, "key").select("a", F.explode(untried["b"]).alias("b")).distinct()
         found = (
@@ -250,7 +285,7 @@ def near_duplicate_groups(
         first, width = first + width, 2 * width
         entries = (
             entries.where(f"place >= {first}")
-            .select("key", "a", "size", "place")
+            .select("key", "a", "size", "marks", "place")
             .join(roots.selectExpr("node a", "root"), "a", "left")
             .withColumn("root", F.coalesce("root", "a"))
         )
