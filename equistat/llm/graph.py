@@ -7,12 +7,32 @@ member.  Only tables of edges are kept, under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equistat.session import shared_dir
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete each query's shuffle files as it ends, for queries built in this context.
+
+    A loop of many queries whose results are checkpointed would otherwise fill the
+    disks until the driver's garbage collection comes around to them.  A frame that is
+    to run more than once, such as a result to return, is better built outside.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``root`` (smallest node of its component) for edges ``a``, ``b``.
 

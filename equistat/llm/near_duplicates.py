@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equistat.llm.graph import components
+from equistat.llm.graph import components, short_lived_shuffles
 from equistat.llm.text_arrays import TextBlock, blocks, mix
 from equistat.session import job_dir
 
@@ -216,36 +216,10 @@ def _verified(similarity: float):
     return rows
 
 
-def near_duplicate_groups(
-    docs: DataFrame, *, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: its id, ``class_id``, ``text_hash`` and ``root``.
-
-    ``class_id`` is the smallest id in the document's group, ``root`` a number of
-    that group and ``text_hash`` the xxhash64 of the text.  Groups are the
-    connected components of all found links.  Texts without a word are like no
-    other, so each is its own group.  Rows that repeat an id count as documents
-    of their own; rows without an id take part and keep their null.
-    """
-    spark = docs.sparkSession
-    at = job_dir(spark, "near_duplicates")
-    texts = docs.select(F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>, marks array<long>"
-    (
-        texts.select("text", F.struct("row", "id", "text_hash").alias("row"))
-        .mapInArrow(_fingerprints, schema)
-        .select("row.*", "same_a", "same_b", "size", "keys", "marks")
-        .write.parquet(f"{at}/prints")
-    )
-    prints = spark.read.parquet(f"{at}/prints")
-    with_words = prints.where("size > 0")
-
-    # equal shingle sequences need no comparison: their first row stands for them
-    same = ["same_a", "same_b", "size"]
-    copies = with_words.groupBy(*same).agg(F.min("row").alias("node"))
-    firsts = with_words.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
+def _connected(texts: DataFrame, prints: DataFrame, copies: DataFrame, similarity: float, codes_path: str) -> DataFrame:
+    """``node`` and ``root`` of all rows in ``copies`` that are similar to another of them."""
+    spark = texts.sparkSession
+    firsts = prints.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
     entries = firsts.select(F.explode("keys").alias("key"), F.col("row").alias("a"), "size")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = entries.join(shared, "key").checkpoint()
@@ -255,10 +229,9 @@ def near_duplicate_groups(
     entries = entries.join(about, "a").select("key", "a", "size", "marks", F.row_number().over(by_degree).alias("place")).checkpoint()
     wanted = prints.join(degree.selectExpr("a row"), "row", "left_semi").selectExpr("row a", "id own", "text_hash own_hash")
     found = texts.drop("row").join(wanted, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash")))
-    found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(f"{at}/codes")
-    codes = spark.read.parquet(f"{at}/codes")
+    found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(codes_path)
+    codes = spark.read.parquet(codes_path)
 
-    links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
     entries = entries.withColumn("root", F.col("a"))
     first, width = 1, 1
@@ -279,10 +252,10 @@ def near_duplicate_groups(
             .checkpoint()
         )
         if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
+            # earlier links are given by the roots they led to
+            roots = components(roots.selectExpr("node a", "root b").union(found))
         # a bucket goes on while members that were no pivot yet are not all connected
-        first, width = first + width, 2 * width
+        first, width = first + width, 4 * width
         entries = (
             entries.where(f"place >= {first}")
             .select("key", "a", "size", "marks", "place")
@@ -291,6 +264,40 @@ def near_duplicate_groups(
         )
         apart = entries.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
         entries = entries.join(apart.select("key"), "key", "left_semi").checkpoint()
+    return roots
+
+
+def near_duplicate_groups(
+    docs: DataFrame, *, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its id, ``class_id``, ``text_hash`` and ``root``.
+
+    ``class_id`` is the smallest id in the document's group, ``root`` a number of
+    that group and ``text_hash`` the xxhash64 of the text.  Groups are the
+    connected components of all found links.  Texts without a word are like no
+    other, so each is its own group.  Rows that repeat an id count as documents
+    of their own; rows without an id take part and keep their null.
+    """
+    spark = docs.sparkSession
+    at = job_dir(spark, "near_duplicates")
+    texts = docs.select(F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"row struct<row: bigint, id: {kind}, text_hash: bigint>, same_a long, same_b long, size long, keys array<long>, marks array<long>"
+    (
+        texts.select("text", F.struct("row", "id", "text_hash").alias("row"))
+        .mapInArrow(_fingerprints, schema)
+        .select("row.*", "same_a", "same_b", "size", "keys", "marks")
+        .write.parquet(f"{at}/prints")
+    )
+    prints = spark.read.parquet(f"{at}/prints")
+    with_words = prints.where("size > 0")
+
+    # equal shingle sequences need no comparison: their first row stands for them
+    same = ["same_a", "same_b", "size"]
+    copies = with_words.groupBy(*same).agg(F.min("row").alias("node"))
+    with short_lived_shuffles(spark):
+        roots = _connected(texts, prints, copies, similarity, f"{at}/codes")
 
     nodes = copies.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     rows = prints.select("row", "id", "text_hash", *same).join(nodes, same, "left").withColumn("root", F.coalesce("root", "row"))
