@@ -33,25 +33,30 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def rehang(edges: DataFrame) -> DataFrame:
+    """One pass over edges ``a``, ``b``: the same components, in fewer steps from their smallest nodes.
+
+    In the result every ``b`` is smaller than its ``a``.
+    """
+    both = edges.selectExpr("stack(2, a, b, b, a) as (a, b)")
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    larger = both.where("b > a").join(least, "a").selectExpr("b a", "m b").distinct()
+    down = larger.where("a <> b")
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    return down.join(least, "a").selectExpr("b a", "m b").union(least).where("a <> b").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``root`` (smallest node of its component) for edges ``a``, ``b``.
 
     Nodes without an edge to another node do not appear.
     """
     shared_dir(edges.sparkSession)
-    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
-    before = None
+    edges = edges.select("a", "b").where("a <> b")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        larger = both.where("b > a").join(least, "a").selectExpr("b a", "m b").distinct()
-        down = larger.selectExpr("greatest(a, b) a", "least(a, b) b").where("a <> b")
-        least = down.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (
-            down.join(least, "a").selectExpr("b a", "m b").union(least).where("a <> b").distinct().checkpoint()
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.selectExpr("a node", "b root").union(edges.selectExpr("b", "b").distinct())
+        edges = rehang(edges).checkpoint()
+        ends = edges.selectExpr("stack(2, a, 1, 0, b, 0, 1) as (node, up, down)")
+        unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        # in a finished star, nodes hang on one root, which hangs on none
+        if unfinished.where("up > 1 or up = 1 and down = 1").isEmpty():
+            return edges.selectExpr("stack(2, a, b, b, b) as (node, root)").distinct()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equistat.llm.graph import components, short_lived_shuffles
+from equistat.llm.graph import components, rehang, short_lived_shuffles
 from equistat.llm.text_arrays import TextBlock, blocks, mix
 from equistat.session import job_dir
 
@@ -42,6 +42,9 @@ SHORT_SHINGLES, SHORT_SKETCHES = 15, 16
 #: Bits of a text's marks, which rule out most unlike pairs before their texts are compared.
 MARK_BITS = 512
 
+#: Pivots of a bucket that one row holds while others are compared with them.
+PIVOT_LIST = 256
+
 _SEEDS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
 
 
@@ -232,12 +235,13 @@ def _connected(texts: DataFrame, prints: DataFrame, copies: DataFrame, similarit
     found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(codes_path)
     codes = spark.read.parquet(codes_path)
 
-    roots = spark.createDataFrame([], "node long, root long")
+    links = spark.createDataFrame([], "a long, b long")
     entries = entries.withColumn("root", F.col("a"))
     first, width = 1, 1
     while not entries.isEmpty():
         pivot = F.struct(F.col("a").alias("b"), "size", "marks", "place", "root")
-        pivots = entries.where(f"place < {first + width}").groupBy("key").agg(F.collect_list(pivot).alias("pivots"))
+        chosen = entries.where(f"place < {first + width}").groupBy("key", F.expr(f"place div {PIVOT_LIST}"))
+        pivots = chosen.agg(F.collect_list(pivot).alias("pivots")).select("key", "pivots")
         untried = F.filter(
             "pivots",
             lambda p: (p["place"] < F.col("place"))
@@ -252,19 +256,19 @@ def _connected(texts: DataFrame, prints: DataFrame, copies: DataFrame, similarit
             .checkpoint()
         )
         if not found.isEmpty():
-            # earlier links are given by the roots they led to
-            roots = components(roots.selectExpr("node a", "root b").union(found))
-        # a bucket goes on while members that were no pivot yet are not all connected
-        first, width = first + width, 4 * width
+            links = rehang(links.union(found)).checkpoint()
+        # a bucket goes on while members that were no pivot yet are not known to be connected;
+        # nodes that hang on the same one are, even before the components are complete
+        first, width = first + width, 16 * width
         entries = (
             entries.where(f"place >= {first}")
             .select("key", "a", "size", "marks", "place")
-            .join(roots.selectExpr("node a", "root"), "a", "left")
+            .join(links.groupBy("a").agg(F.min("b").alias("root")), "a", "left")
             .withColumn("root", F.coalesce("root", "a"))
         )
         apart = entries.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
         entries = entries.join(apart.select("key"), "key", "left_semi").checkpoint()
-    return roots
+    return components(links)
 
 
 def near_duplicate_groups(
