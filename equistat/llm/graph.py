@@ -23,14 +23,27 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     A loop of many queries whose results are checkpointed would otherwise fill the
     disks until the driver's garbage collection comes around to them.  A frame that is
     to run more than once, such as a result to return, is better built outside.
+
+    A query whose result turns out empty early would leave stages running that look for
+    the deleted files and hold their cores for minutes, so such queries run to their end.
     """
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
+    rules = "spark.sql.adaptive.optimizer.excludedRules"
+    excluded = spark.conf.get(rules, "")
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        rules: ",".join(filter(None, [excluded, "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"])),
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def rehang(edges: DataFrame) -> DataFrame:
