@@ -44,6 +44,8 @@ MARK_BITS = 512
 
 #: Pivots of a bucket that one row holds while others are compared with them.
 PIVOT_LIST = 256
+#: Most pivots that a bucket's members are compared with in one round; further ones follow in the next.
+MOST_PIVOTS = 4096
 
 _SEEDS = np.random.default_rng(5).integers(0, 2**63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -229,14 +231,33 @@ def _connected(texts: DataFrame, prints: DataFrame, copies: DataFrame, similarit
     degree = entries.groupBy("a").agg(F.sum("n").alias("degree"))
     by_degree = Window.partitionBy("key").orderBy(F.desc("degree"), "a")
     about = degree.join(prints.selectExpr("row a", "marks"), "a")
-    entries = entries.join(about, "a").select("key", "a", "size", "marks", F.row_number().over(by_degree).alias("place")).checkpoint()
+    entries = entries.join(about, "a").select(
+        "key", "a", "size", "marks", "degree", F.row_number().over(by_degree).alias("place")
+    ).checkpoint()
     wanted = prints.join(degree.selectExpr("a row"), "row", "left_semi").selectExpr("row a", "id own", "text_hash own_hash")
     found = texts.drop("row").join(wanted, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash")))
     found.select("a", "text").mapInArrow(_codes, "a long, codes binary").dropDuplicates(["a"]).write.parquet(codes_path)
     codes = spark.read.parquet(codes_path)
 
-    links = spark.createDataFrame([], "a long, b long")
-    entries = entries.withColumn("root", F.col("a"))
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(codes, "a")
+            .join(codes.selectExpr("a b", "codes pivot_codes"), "b")
+            .mapInArrow(_verified(similarity), "a long, b long")
+            .checkpoint()
+        )
+
+    def root_of(links: DataFrame) -> DataFrame:
+        return links.groupBy("a").agg(F.min("b").alias("root"))
+
+    # members of a large group share many buckets; one comparison each, with the pivot
+    # that shares most, connects nearly all of them before buckets are looked at one by one
+    pivot = F.struct(F.col("a").alias("b"), "size", "marks", "degree")
+    central = entries.where("place = 1").select("key", pivot.alias("p"))
+    plausible = entries.join(central, "key").where((F.col("a") != F.col("p.b")) & may_be_similar(F.col("p"), similarity))
+    most_shared = F.max(F.struct("p.degree", "p.b")).alias("p")
+    links = rehang(similar(plausible.groupBy("a").agg(most_shared).select("a", "p.b"))).checkpoint()
+    entries = entries.drop("degree").join(root_of(links), "a", "left").withColumn("root", F.coalesce("root", "a")).checkpoint()
     first, width = 1, 1
     while not entries.isEmpty():
         pivot = F.struct(F.col("a").alias("b"), "size", "marks", "place", "root")
@@ -248,22 +269,19 @@ def _connected(texts: DataFrame, prints: DataFrame, copies: DataFrame, similarit
             & (p["root"] != F.col("root"))
             & may_be_similar(p, similarity),
         )
-        pairs = entries.join(pivots, "key").select("a", F.explode(untried["b"]).alias("b")).distinct()
-        found = (
-            pairs.join(codes, "a")
-            .join(codes.selectExpr("a b", "codes pivot_codes"), "b")
-            .mapInArrow(_verified(similarity), "a long, b long")
-            .checkpoint()
-        )
+        # a pair can meet in many buckets; it is told once
+        partners = entries.join(pivots, "key").select("a", untried["b"].alias("b")).where(F.size("b") > 0)
+        partners = partners.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("b"))).alias("b"))
+        found = similar(partners.select("a", F.explode("b").alias("b")))
         if not found.isEmpty():
             links = rehang(links.union(found)).checkpoint()
         # a bucket goes on while members that were no pivot yet are not known to be connected;
         # nodes that hang on the same one are, even before the components are complete
-        first, width = first + width, 16 * width
+        first, width = first + width, min(16 * width, MOST_PIVOTS)
         entries = (
             entries.where(f"place >= {first}")
             .select("key", "a", "size", "marks", "place")
-            .join(links.groupBy("a").agg(F.min("b").alias("root")), "a", "left")
+            .join(root_of(links), "a", "left")
             .withColumn("root", F.coalesce("root", "a"))
         )
         apart = entries.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
