@@ -1,35 +1,37 @@
 """Toxicity of documents from two Kneser-Ney language models over characters.
 
 One model is learned from toxic documents, one from ordinary ones.  Characters
-rather than words let an insult's stem count under any ending.  Both models
-discount what they saw and hand the freed share down to shorter contexts, at last
-to character pairs counted over the whole corpus, which both share; so rare
-expressions speak for neither side.  A text's score compares its log-likelihoods
+rather than words let an insult's stem count under any ending.  Expressions are
+counted over all labelled texts.  Both models discount what they saw and hand the
+freed share down to shorter contexts, at last to character pairs counted over the
+whole corpus, which both share; so rare expressions speak for neither side.  A text's score compares its log-likelihoods
 per character, over all of it and over its most toxic passage, and a logistic
 curve turns them into a probability.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equistat.llm.text_arrays import TextBlock, blocks
+from equistat.session import job_dir
 
 #: Bytes in the longer and the shorter expression; both models know these two orders.
 ORDERS = (6, 4)
-#: Cells of each table of expressions, which bound the model at some 70 MB.
-CELLS = 1 << 20
+#: Cells of each table of expressions, a prime; they bound the model at some 70 MB.
+CELLS = 2_097_143
 #: Large, since many expressions of a corpus stand in one text only.
 DISCOUNT = 2.0
 PASSAGE_BYTES = 24
 FOLDS = 3
+#: Counted expressions that a task holds before it hands them on.
+HELD = 4_000_000
 
 #: Small letters; ASCII digits and punctuation separate words.
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -46,7 +48,13 @@ def _grams(data: np.ndarray, n: int) -> np.ndarray:
 
 
 def _cell(gram: np.ndarray) -> np.ndarray:
-    return (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+    """The remainder by CELLS; numpy divides by a constant faster than it takes remainders."""
+    return (gram - gram // np.uint64(CELLS) * np.uint64(CELLS)).astype(np.int64)
+
+
+def _within(block: TextBlock, n: int) -> np.ndarray:
+    """Whether the n bytes up to each one lie in one text."""
+    return np.arange(len(block.data)) - np.repeat(block.offsets[:-1], np.diff(block.offsets)) >= n - 1
 
 
 @dataclass(frozen=True)
@@ -56,25 +64,73 @@ class Order:
     share: np.ndarray
     left: np.ndarray
 
-    @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> Order:
-        context = grams >> np.uint64(8)
-        _, group = np.unique(context, return_inverse=True)
-        share = np.maximum(counts - DISCOUNT, 0) / np.bincount(group, counts)[group]
-        table = np.zeros(CELLS, np.float32)
-        np.add.at(table, _cell(grams[share > 0]), share[share > 0])
-        left = np.ones(CELLS, np.float32)
-        np.subtract.at(left, _cell(context), share)
-        return cls(np.minimum(table, 1), np.maximum(left, 1e-3))
+    def __reduce__(self) -> tuple:
+        """Packed, since every executor stores the model and most cells may be unused."""
+        return _unpacked, tuple(pa.compress(x.tobytes(), codec="zstd", asbytes=True) for x in (self.share, self.left))
+
+
+def _unpacked(*tables: bytes) -> Order:
+    return Order(*(np.frombuffer(pa.decompress(x, 4 * CELLS, codec="zstd"), np.float32) for x in tables))
+
+
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """From ``text``, ``y`` and ``fold``: per kind and longer expression, how often each fold has it."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
+        def summed() -> pa.RecordBatch:
+            keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return pa.record_batch({"key": pa.array(keys[first].astype(np.int64)), "n": pa.array(np.add.reduceat(counts[order], first))})
 
-def learn(texts: TextBlock) -> list[Order]:
-    """The longer order counts occurrences, the shorter one different preceding bytes."""
-    far = np.arange(len(texts.data)) - np.repeat(texts.offsets[:-1], np.diff(texts.offsets)) >= ORDERS[0] - 1
-    grams, counts = np.unique(_grams(texts.data, ORDERS[0])[far], return_counts=True)
-    wider = np.unique(_grams(texts.data, ORDERS[1] + 1)[far])
-    shorter, kinds = np.unique(wider & np.uint64(2 ** (8 * ORDERS[1]) - 1), return_counts=True)
-    return [Order.of(shorter, kinds), Order.of(grams, counts)]
+        for batch in batches:
+            mark = batch["mark"].to_numpy().astype(np.uint64) << np.uint64(8 * ORDERS[0])
+            for start, end, block in blocks(batch["text"], letters=_LETTERS):
+                keys = _grams(block.data, ORDERS[0]) | np.repeat(mark[start:end], np.diff(block.offsets))
+                keys = keys[_within(block, ORDERS[0])]
+                if len(keys):
+                    held.append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in held) > HELD:
+                    yield summed()
+                    held.clear()
+        if held:
+            yield summed()
+
+    marked = texts.select("text", (F.col("y").cast("int") * FOLDS + F.col("fold")).cast("int").alias("mark"))
+    size = 2 ** (8 * ORDERS[0])
+    counted = marked.mapInArrow(rows, "key long, n long").selectExpr(f"key % {size} as gram", f"key div {size} as mark", "n")
+    folds = [F.sum(F.when(F.col("mark") % FOLDS == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(FOLDS)]
+    return counted.groupBy(F.expr(f"int(mark div {FOLDS})").alias("y"), "gram").agg(*folds)
+
+
+def learn(counted: DataFrame, without: int | None = None) -> tuple[list[Order], list[Order]]:
+    """The toxic and the ordinary orders, shorter first, from all folds but one.
+
+    The longer order counts occurrences, the shorter one different preceding bytes.
+    """
+    n = " + ".join(f"n{i}" for i in range(FOLDS) if i != without)
+    longer = counted.select("y", "gram", F.expr(n).alias("n")).where("n > 0")
+    wider = longer.selectExpr("y", f"gram % {2 ** (8 * ORDERS[1] + 8)} as gram").distinct()
+    shorter = wider.groupBy("y", F.expr(f"gram % {2 ** (8 * ORDERS[1])}").alias("gram")).agg(F.count("*").alias("n"))
+    sides: tuple[list[Order], list[Order]] = ([], [])
+    for order in (shorter, longer):
+        total = F.sum("n").over(Window.partitionBy("y", F.expr("gram div 256")))
+        shares = order.withColumn("share", (F.col("n") - DISCOUNT) / total).where(f"n > {DISCOUNT}")
+        both = F.expr(f"stack(2, 0, int(gram % {CELLS}), 1, int(gram div 256 % {CELLS}))").alias("context", "cell")
+        sums = shares.select("y", "share", both).groupBy("y", "context", "cell").agg(F.sum("share").cast("float").alias("share"))
+        y, context, cell, share = (c.to_numpy() for c in sums.toArrow().select(["y", "context", "cell", "share"]).columns)
+        for side, kind in zip(sides, (1, 0), strict=True):
+            tables = np.zeros((2, CELLS), np.float32)
+            for i in (0, 1):
+                own = (y == kind) & (context == i)
+                tables[i, cell[own]] = share[own]
+            np.minimum(tables[0], 1, out=tables[0])
+            np.maximum(1 - tables[1], 1e-3, out=tables[1])
+            side.append(Order(*tables))
+    return sides
 
 
 @dataclass(frozen=True)
@@ -153,12 +209,12 @@ def fit(
     docs: DataFrame, labels: DataFrame, *, sample_rows: int = 2_500, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "toxic",
 ) -> Model:
-    """Learn from at most ``sample_rows`` documents of either kind, drawn by a hash of their id.
+    """Learn the expressions of all labelled documents, and the common pairs of all documents.
 
-    Both models get equally many documents, so that neither knows more of the
-    language; the common pairs cover all documents.  The curve is fitted on texts
-    that the models scoring them had not seen, and corrected for the true share of
-    toxic documents.  Without documents of both kinds, no text counts as toxic.
+    Only the curve, four weights, is fitted on a sample: at most ``sample_rows``
+    documents of either kind, drawn by a hash of their id.  The models scoring them
+    for that had not seen them.  The curve is corrected for the true share of toxic
+    documents.  Without documents of both kinds, no text counts as toxic.
     """
     known = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
@@ -170,25 +226,29 @@ def fit(
     common = common_pairs(docs, text_col)
     drawn = [known.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(n) for y in (True, False)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text <> ''")
-    # copies of a text would make its rare expressions look frequent
-    rows = texts.join(F.broadcast(drawn[0].union(drawn[1])), "id").groupBy("text").agg(F.max("y").alias("y")).toArrow()
-    text, y = rows["text"].combine_chunks(), rows["y"].to_numpy().astype(float)
+
+    def labelled(by: DataFrame) -> DataFrame:
+        # copies of a text would make its rare expressions look frequent
+        found = texts.join(by, "id").groupBy("text").agg(F.max("y").alias("y"))
+        return found.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+
+    rows = labelled(F.broadcast(drawn[0].union(drawn[1]))).toArrow()
+    text, y, fold = rows["text"].combine_chunks(), rows["y"].to_numpy().astype(float), rows["fold"].to_numpy()
     if not 0 < y.sum() < len(y):
         nothing = [Order(np.zeros(CELLS, np.float32), np.ones(CELLS, np.float32))] * len(ORDERS)
         return Model(nothing, nothing, common, np.array([0.0, 0.0, 0.0, -5.0]))
-    fold = np.array([zlib.crc32(t.encode()) % FOLDS for t in text.to_pylist()])
-
-    def sides(use: np.ndarray) -> list[list[Order]]:
-        return [learn(TextBlock(text.filter(pa.array(use & (y == kind))), _LETTERS)) for kind in (1, 0)]
+    path = job_dir(docs.sparkSession, "toxicity")
+    count_expressions(labelled(known)).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
 
     evidence = np.zeros((len(y), 4))
     for i in range(FOLDS):
-        model, place = Model(*sides(fold != i), common, np.zeros(4)), np.flatnonzero(fold == i)
+        model, place = Model(*learn(counted, without=i), common, np.zeros(4)), np.flatnonzero(fold == i)
         for start, end, block in blocks(text.take(pa.array(place)), letters=_LETTERS):
             evidence[place[start:end]] = model.evidence(block)
     curve = logistic(evidence, y)
     curve[3] += np.log(counts[True] / counts[False])
-    return Model(*sides(fold >= 0), common, curve)
+    return Model(*learn(counted), common, curve)
 
 
 def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

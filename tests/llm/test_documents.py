@@ -217,6 +217,17 @@ def test_toxic_stems_are_learned_under_new_endings(spark, write_documents):
     assert right >= 95 and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 402
 
 
+def test_toxic_expressions_count_from_every_labelled_text(spark, write_documents):
+    rnd = random.Random(8)
+    # made-up insults, each in a few texts only, so that a small sample misses most of them
+    insults = ["".join(rnd.choice("qvwxyz") for _ in range(8)) for _ in range(40)]
+    texts = [prose(rnd, 40) + f" {insults[i // 2 % 40]} {prose(rnd, 3)}" * (3 * (i % 2)) for i in range(880)]
+    docs = spark.read.parquet(f"{write_documents(texts)}/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels, sample_rows=20)).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 2 == 1) for i in range(800, 880)) >= 76
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = [None, "", "<p>é</p>", "a\r\n\r\nWARC/1.1\r\n", "<p>é</p>", "x" * 3_000_000]
     pages = spark.createDataFrame([(i, f"http://e.x/{i}\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
