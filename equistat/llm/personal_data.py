@@ -3,10 +3,10 @@ r"""Personal data in texts: e-mail and IP addresses, card and phone numbers.
 Strict patterns with checks find the clear cases.  They miss what runs into its
 neighbours, such as a card number right after a phone number, or is written to
 avoid them.  Looser generators propose such spans, also overlapping ones, and
-boosted trees judge each by its format and the characters around it.  The trees
-learn from what the strict patterns accept and what fails its checks; spans that
-pass but were not accepted are theirs to decide, against a threshold calibrated on
-spans kept out of the fit.
+boosted trees judge each that passes the checks by its format and what stands around
+it.  The trees learn from what the strict patterns accept and from made-up examples,
+among them prose and reference numbers that pass the checks but are no personal data.
+The threshold is calibrated on examples kept out of the fit.
 
 All work on texts is Spark SQL; only a bounded sample of span features is collected
 to fit the trees, which then become a SQL expression.
@@ -14,6 +14,8 @@ to fit the trees, which then become a SQL expression.
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +44,15 @@ LOOSE = (
     (3, "contains(text, '+')", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{3,4}(?![0-9])"),
     (3, "contains(text, ') ')", r"(?<![0-9+] ?)\([0-9]{3}\) [0-9]{3}[ .-][0-9]{4}(?![0-9])"),
 )
-#: Features of a span, and whether more of one may only speak for personal data.
+#: Features of a span, and whether more of one may only speak for (1) or against (-1) personal data.
 FEATURES = {
-    "kind": 0, "digits": 0, "letters": 0, "others": 0, "checks": 1, "before": 0, "after": 0, "named": 1,
+    "kind": 0, "digits": 0, "letters": 0, "others": 0, "before": 0, "after": 0, "named": 1, "sentence": -1, "reference": -1,
 }
 _SPAN = "array<struct<kind: int, low: int, high: int, hit: string>>"
 #: Words that announce personal data; any language's own can be added.
 _NAMES = "mail|card|phone|tel|call|contact|address"
+#: Words that announce other numbers.
+_REFERENCES = r"\\b(?:ref|order|invoice|serial|ticket|isbn|item|part|batch|version)"
 
 
 def _located(kind: int, test: str, pattern: str) -> str:
@@ -70,13 +74,17 @@ def _located(kind: int, test: str, pattern: str) -> str:
 
 
 def _checks(s: str) -> str:
-    """Whether a span's digits are possible: octets, check digit, or their number."""
+    """Whether a span's digits are possible: octets, check digit, or their number.
+
+    Without a country's code, area and exchange do not begin with 0 or 1.
+    """
     return f"""case {s}.kind
         when 1 then forall(split({s}.hit, '[.]'), p -> length(trim(leading '0' from p)) <= 3
             and int(concat('0', left(trim(leading '0' from p), 3))) <= 255)
         when 2 then length(regexp_replace({s}.hit, '[ -]', '')) between 13 and 19
             and luhn_check(regexp_replace({s}.hit, '[ -]', ''))
         when 3 then length(regexp_replace({s}.hit, '[^0-9]', '')) between 9 and 15
+            and (startswith({s}.hit, '+') or {s}.hit rlike '^.[2-9][0-9]+. [2-9]')
         else true end"""
 
 
@@ -97,21 +105,57 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
         'others', length(regexp_replace(s.hit, '[0-9A-Za-z]', '')), 'checks', int({_checks('s')}),
         'before', {_SIDE.format(c="if(s.low = 0, '', substring(text, s.low, 1))")},
         'after', {_SIDE.format(c='substring(text, s.high + 1, 1)')},
-        'named', int(lower({around}) rlike '{_NAMES}'))"""
+        'named', int(lower({around}) rlike '{_NAMES}'), 'sentence', int(s.hit rlike '[^ ][.] |[.] [A-Z]'),
+        'reference', int(lower({around}) rlike '{_REFERENCES}'))"""
     return found.withColumn("base", F.expr(f"transform(base, {features})")).withColumn("loose", F.expr(f"transform(loose, {features})"))
 
 
+def _examples(each: int = 60) -> list[tuple[str, int]]:
+    """Made-up texts whose loose spans all are personal data (1) or all are not (0)."""
+    rnd = random.Random(5)
+    word = lambda: "".join(rnd.choice("abcdefghijklmnoprstuvw") for _ in range(rnd.randint(2, 9)))
+    digits = lambda n: "".join(rnd.choice("23456789") for _ in range(n))
+
+    def card() -> str:
+        body = digits(15)
+        total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(body))
+        return f"{body}{-total % 10}"
+
+    out = []
+    for _ in range(each):
+        at, dot = rnd.choice([("(at)", "."), ("[at]", "[dot]"), ("(at)", "(dot)")])
+        gap = rnd.choice(["", " "])
+        host = f"{word()}{gap if dot != '.' else ''}{dot}{gap if dot != '.' else ''}{rnd.choice(['com', 'org', 'net', 'de'])}"
+        local = f"{word()}{rnd.choice(['', '.' + word(), digits(2)])}"
+        phone = f"({digits(3)}) {digits(3)}-{digits(4)}"
+        notice = rnd.choice(["ref", "order", "invoice", "serial", "ticket", "item", "part", "batch"])
+        lead = rnd.choice([word(), word(), "call", "contact", "mail"])
+        out += [
+            (f"{lead} {local}{gap}{at}{gap}{host} {word()}", 1),
+            (f"{lead} {phone} {word()}", 1),
+            (f"{lead} {digits(4)} {card()} {word()}", 1),
+            (f"{lead} +1 {phone} {digits(2)}.{digits(2)}.{digits(2)}.{digits(2)}", 1),
+            (f"{lead} {word()} (at) {word()}. {word().capitalize()} {word()}", 0),
+            (f"{word()} {word()} [at] {word()}. {word()} {word()}", 0),
+            (f"{word()} {notice} {phone} {word()}", 0),
+            (f"{word()} {notice} {digits(8)} {card()} {word()}", 0),
+            (f"{word()} {notice} +1 {phone} {digits(2)}.{digits(2)}.{digits(2)}.{digits(2)}", 0),
+        ]
+    return out
+
+
 def _fit(spans: DataFrame, sample_rows: int, precision: float) -> tuple[str, float]:
     """The trees as SQL over a span ``s``, and the log-odds a span needs."""
-    known = spans.select(F.explode("base").alias("s"), F.lit(1).alias("y")).union(
-        spans.select(F.explode("loose").alias("s"), F.lit(0)).where("s.checks = 0")
-    )
-    drawn = known.select("s.*", "y").orderBy(F.xxhash64(*known.select("s.*").columns), "low").limit(sample_rows)
-    rows = np.array([[r[f] for f in FEATURES] + [r["y"]] for r in drawn.collect()], float).reshape(-1, len(FEATURES) + 1)
+    drawn = spans.select(F.explode("base").alias("s")).select("s.*")
+    drawn = drawn.orderBy(F.xxhash64(*drawn.columns), "low").limit(sample_rows)
+    made = _with_spans(spans.sparkSession.createDataFrame(_examples(), "text string, y int"), "text")
+    made = made.select("y", F.explode("loose").alias("s")).where("s.checks = 1").select("s.*", "y")
+    rows = [[r[f] for f in FEATURES] + [r["y"]] for r in made.collect()]
+    n = len(rows)
+    rows = np.array(rows + [[r[f] for f in FEATURES] + [1] for r in drawn.collect()], float)
     x, y = rows[:, :-1], rows[:, -1]
-    if not len(y):
-        return "-1D", 0.0
-    held = np.arange(len(y)) % 4 == 0
+    # only examples, since all spans from the strict patterns are personal data
+    held = (np.arange(len(y)) < n) & (np.random.default_rng(5).random(len(y)) < 0.25)
     signs = list(FEATURES.values())
     margin = boosted_trees.fit(x[~held], y[~held], signs, trees=20).margin(x[held])
     # the lowest log-odds from which on enough of the held-out spans are personal data
@@ -148,7 +192,7 @@ def find_personal_data(
     A span has a ``kind`` (place in KINDS), ``low`` and ``high``, in code points, the
     end exclusive.  Strict spans of different kinds may overlap; added ones overlap
     none.  Null texts count as empty.  The trees are fitted on at most ``sample_rows``
-    spans of the documents given.
+    strict spans of the documents given, and on examples.
     """
     path = job_dir(docs.sparkSession, "personal_data")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

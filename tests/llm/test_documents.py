@@ -188,6 +188,20 @@ def test_personal_data_matches_the_plain_patterns(spark, write_documents):
     assert [(r.text, r.kind) for r in clean] == [("mail <EMAIL> now", 1), (None, 2)]
 
 
+def test_clean_texts_keep_what_only_looks_like_personal_data(spark):
+    # made-up texts, addresses and numbers
+    clean = ["look (at) this. Then go", "We met [at] noon. It rained", "see (012) 345-6789 there", "order (212) 555-3296 shipped", "invoice 20240117 4111111111111111 paid"]
+    found = {
+        "write anna.b (at) example (dot) org today": "write <EMAIL> today", "or joe[at]example.com now": "or <EMAIL> now",
+        "call (212) 555-3296 today": "call <PHONE> today", "so 1234 4111111111111111 it is": "so 1234 <CARD> it is",
+    }
+    strict = [f"a{i}@b.cd and 4111111111111111 or +1 (269) 555-3296 at 1.2.3.4" for i in range(50)]
+    texts = [*clean, *found, *strict]
+    rows = personal_data.redact(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    got = {texts[r.id]: r.text for r in rows}
+    assert {t: got[t] for t in [*clean, *found]} == {t: t for t in clean} | found
+
+
 def test_mixing_stays_within_a_block_of_the_shares(spark, corpus):
     parts = {"a": 5, "b": 3, "c": 2, "d": 1}
     seen = collections.Counter()
