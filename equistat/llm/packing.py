@@ -8,7 +8,9 @@ Rounded, these repeats pack most documents uncut; the rest are laid end to end
 and cut where a window is full.
 
 Documents are packed in blocks of some million tokens in the order they come, so
-there is no shuffle and memory stays bounded.
+there is no shuffle and memory stays bounded.  Where the order of the documents
+matters, it is restored from their files first; blocks are then short, and sequences
+are numbered by the first document in them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from equistat.llm.tokens import encoder
 WINDOW = 2048
 END_ID = 1
 BLOCK_TOKENS = 4_000_000
+#: Tokens of a block when documents keep their order.
+STRETCH_TOKENS = 250_000
 #: For sets of three, how many of the most frequent lengths may join a pair.
 FREQUENT = 8
 
@@ -116,16 +120,29 @@ def pack(sizes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.concatenate(pieces)
 
 
+def in_order(pieces: np.ndarray) -> np.ndarray:
+    """The pieces with their sequences numbered, and sorted, by the first document in each."""
+    first = np.full(pieces[:, 3].max() + 1, len(pieces))
+    np.minimum.at(first, pieces[:, 3], pieces[:, 0])
+    number = np.empty_like(first)
+    number[np.argsort(first, kind="stable")] = np.arange(len(first))
+    pieces = np.column_stack([pieces[:, :3], number[pieces[:, 3]], pieces[:, 4]])
+    return pieces[np.lexsort((pieces[:, 4], pieces[:, 3]))]
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, *, window: int = WINDOW, end_id: int = END_ID, id_col: str = "doc_id",
-    text_col: str = "text",
+    text_col: str = "text", keep_order: bool = False,
 ) -> DataFrame:
     """One row per piece: the document's id, ``start``, ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` and ``ids`` (little-endian unsigned 32-bit integers).
 
     Each document is its text's ids and ``end_id``; a null text counts as empty.
     Every row is a document of its own, also where ids are null or repeat.
+    With ``keep_order``, ``docs`` are read from Parquet files, and ascending sequences
+    hold the documents in the order in which they were written.
     """
+    block_tokens, step = (STRETCH_TOKENS, 50) if keep_order else (BLOCK_TOKENS, 500)
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +156,7 @@ def pack_documents(
             nonlocal sequence
             ids = pa.concat_arrays(names)
             sizes = np.array([len(x) // width for x in held])
-            pieces = pack(sizes, window)
+            pieces = in_order(pack(sizes, window)) if keep_order else pack(sizes, window)
             for i in range(0, len(pieces), 2000):
                 doc, start, length, seq, offset = pieces[i : i + 2000].T
                 data = [
@@ -152,12 +169,12 @@ def pack_documents(
 
         n = 0
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
+            for i in range(0, len(batch), step):
+                part = batch.slice(i, step)
                 names.append(part["id"])
                 held += encode.encode(part["text"].to_pylist(), end_id)
                 n += sum(map(len, held[-len(part) :])) // width
-                if n >= BLOCK_TOKENS:
+                if n >= block_tokens:
                     yield from packed()
                     held.clear()
                     names.clear()
@@ -168,7 +185,14 @@ def pack_documents(
     kind = docs.schema[id_col].dataType.simpleString()
     columns_out = [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     schema = f"`{id_col}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(rows, schema)
+    columns = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
+    if keep_order:
+        # Spark reads files by size; their names ascend in the written order
+        name, row = F.col("_metadata.file_name").alias("name"), F.col("_metadata.row_index").alias("row")
+        texts = docs.select(*columns, name, row).orderBy(F.length("name"), "name", "row").select("id", "text")
+    else:
+        texts = docs.select(*columns)
+    return texts.mapInArrow(rows, schema)
 
 
 def packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

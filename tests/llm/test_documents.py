@@ -3,6 +3,7 @@
 import base64
 import collections
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from equistat.llm import mixing, near_duplicates, packing, personal_data, quality, repeated_passages, token_files, toxicity, vector_search, web_archive
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +190,25 @@ def test_personal_data_matches_the_plain_patterns(spark, write_documents):
     assert [(r.text, r.kind) for r in clean] == [("mail <EMAIL> now", 1), (None, 2)]
 
 
+def test_sequences_keep_the_written_order(spark, tokenizers, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizers("byte_bpe_50k")))
+    rnd = random.Random(3)
+    # later files are larger, which Spark reads first
+    rows = [(i, i // 300, prose(rnd, rnd.randint(20, 150) * (1 + i // 300))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, part int, text string").repartitionByRange(4, "part").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/docs")
+    with monkeypatch.context() as m:
+        m.setattr(packing, "STRETCH_TOKENS", 20_000)
+        packed = corpus_pipeline.packed_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    first = {}
+    for r in packed:
+        first[r.sequence_id] = min(first.get(r.sequence_id, r.doc_id), r.doc_id)
+    places = [first[s] for s in sorted(first)]
+    assert places == sorted(places) and {r.doc_id for r in packed} == set(range(1200))
+    near = [r.doc_id - first[r.sequence_id] for r in packed]
+    assert max(near) < 300
+
+
 def test_clean_texts_keep_what_only_looks_like_personal_data(spark):
     # made-up texts, addresses and numbers
     clean = ["look (at) this. Then go", "We met [at] noon. It rained", "see (012) 345-6789 there", "order (212) 555-3296 shipped", "invoice 20240117 4111111111111111 paid"]
