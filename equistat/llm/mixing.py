@@ -4,8 +4,8 @@ Documents of a source are dealt in blocks.  As in proportionate-fair scheduling,
 the j-th block of a source with share w may not come before slot j / w and must
 come by slot (j + 1) / w; of the blocks that may come, the one with the earliest
 deadline does.  At any slot each source is then less than one block away from its
-share.  Shares are whole parts of a period, so a period's order is worked out once
-and repeats; placing the documents is a join with that small table.
+share, however small that is.  The order is worked out once, for blocks and not for
+documents; placing the documents is a join with that table.
 
 When a source runs out, the others go on with their shares scaled up.  No
 document is dropped or repeated.
@@ -14,13 +14,17 @@ document is dropped or repeated.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Slots of a period; shares are rounded to its parts.
-PERIOD = 1000
+#: Shares are whole parts of this, too many for their rounding to add up to a block.
+PARTS = 1 << 40
+#: Blocks of a source whose slots stand in one row of the timetable.
+ROW_BLOCKS = 1000
 BLOCK_DOCS = 16
 #: Documents are ranked within buckets of about this many.
 BUCKET_DOCS = 20_000
@@ -31,58 +35,46 @@ def whole_parts(shares: Mapping[str, float], period: int) -> dict[str, int]:
     total = sum(shares.values())
     exact = {s: w / total * period for s, w in shares.items()}
     parts = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: max(0, period - sum(parts.values()))]:
-        parts[s] += 1
-    while sum(parts.values()) > period:  # tiny shares were raised to one slot
-        parts[max(parts, key=lambda s: (parts[s] - exact[s] if parts[s] > 1 else -period, s))] -= 1
+    # what rounding leaves is nothing to the largest source
+    parts[max(parts, key=lambda s: (parts[s], s))] += period - sum(parts.values())
     return parts
 
 
-def period_order(parts: Mapping[str, int]) -> list[str]:
-    """The source of every slot, earliest deadline first among the released blocks."""
+def served(parts: Mapping[str, int]) -> Iterator[str]:
+    """The source of every slot, without end: earliest deadline first among the released blocks."""
     period = sum(parts.values())
     waiting = [(0, s, 0) for s in sorted(parts)]  # release, source, block
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    order = []
-    for slot in range(period):
+    for slot in count():
         while waiting and waiting[0][0] <= slot:
             _, s, j = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(j + 1) * period // parts[s]), s, j))
         _, s, j = heapq.heappop(ready)
-        order.append(s)
-        if j + 1 < parts[s]:
-            heapq.heappush(waiting, ((j + 1) * period // parts[s], s, j + 1))
-    return order
-
+        yield s
+        heapq.heappush(waiting, ((j + 1) * period // parts[s], s, j + 1))
 
-def timetable(blocks: Mapping[str, int], shares: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows (source, first block, end block, slot of the first period, period, slots within it).
 
-    A row holds whole periods, or one cut short where a source ran out.
-    """
-    left, slot, rows = dict(blocks), 0, []
-    left = {s: n for s, n in left.items() if n}
-    while left:
-        size = max(period, 2 * len(left))
-        parts = whole_parts({s: shares[s] for s in left}, size)
-        order = period_order(parts)
-        places = {s: [i for i, x in enumerate(order) if x == s] for s in left}
-        periods = min(left[s] // parts[s] for s in left)
-        if periods:
-            used, end = {s: periods * parts[s] for s in left}, slot + periods * size
-        else:
-            # up to the slot at which the first source has given its last block
-            stop = min(places[s][left[s] - 1] for s in left if left[s] <= parts[s]) + 1
-            places = {s: [i for i in at if i < stop] for s, at in places.items()}
-            used, end = {s: len(at) for s, at in places.items()}, slot + stop
-        for s, n in used.items():
-            if n:
-                first = blocks[s] - left[s]
-                rows.append((s, first, first + n, slot, size, places[s]))
-        left = {s: n - used[s] for s, n in left.items() if n > used[s]}
-        slot = end
-    return rows
+def period_order(parts: Mapping[str, int]) -> list[str]:
+    """The source of every slot of one period."""
+    return list(islice(served(parts), sum(parts.values())))
+
+
+def timetable(blocks: Mapping[str, int], shares: Mapping[str, float]) -> list[tuple[str, int, array]]:
+    """Rows (source, number of the row, slots of its ROW_BLOCKS blocks)."""
+    left, slot = {s: n for s, n in blocks.items() if n}, 0
+    slots = {s: array("q") for s in left}
+    while len(left) > 1:
+        for s in served(whole_parts({s: shares[s] for s in left}, PARTS)):
+            slots[s].append(slot)
+            slot += 1
+            left[s] -= 1
+            if not left[s]:  # the others share its slots from now on
+                del left[s]
+                break
+    for s, n in left.items():
+        slots[s].extend(range(slot, slot + n))
+    return [(s, i // ROW_BLOCKS, at[i : i + ROW_BLOCKS]) for s, at in slots.items() for i in range(0, len(at), ROW_BLOCKS)]
 
 
 def _placed(
@@ -100,7 +92,7 @@ def _placed(
         shares = {s: max(weights.get(s[1:], 0), 1e-9) for s in sizes}
     blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
     table = spark.createDataFrame(
-        timetable(blocks, shares), "source string, first long, end long, slot long, period long, places array<int>"
+        [(s, i, at.tolist()) for s, i, at in timetable(blocks, shares)], "source string, part long, slots array<long>"
     )
     buckets = max(1, sum(sizes.values()) // BUCKET_DOCS)
     rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
@@ -109,11 +101,9 @@ def _placed(
     turn = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("hash", "id")) - 1
     ranked = rows.withColumn("turn", turn).join(starts, ["source", "bucket"]).withColumn("rank", F.col("start") + F.col("turn"))
     ranked = ranked.select("row", "source", F.expr(f"rank div {block_docs}").alias("block"), (F.col("rank") % block_docs).alias("place"))
-    t = F.broadcast(table).alias("t")  # at most sources x period slots for each source that runs out
-    found = ranked.alias("r").join(t, F.expr("r.source = t.source and block >= first and block < end"))
-    nth = F.col("block") - F.col("first")
-    slot = F.expr("slot + (block - first) div size(places) * period") + F.get("places", (nth % F.size("places")).cast("int"))
-    return found.select("row", slot.alias("slot"), "place")
+    ranked = ranked.withColumn("part", F.expr(f"block div {ROW_BLOCKS}"))
+    found = ranked.join(F.broadcast(table), ["source", "part"])  # one number for each block of documents
+    return found.select("row", F.get("slots", (F.col("block") % ROW_BLOCKS).cast("int")).alias("slot"), "place")
 
 
 def mixing_order(

@@ -230,8 +230,7 @@ def test_mixing_stays_within_a_block_of_the_shares(spark, corpus):
         seen[s] += 1
         assert all(abs(seen[k] - t * n / 11) < 1 for k, n in parts.items())
     blocks = {"a": 5000, "b": 30, "c": 1}
-    slots = sorted(x for _, first, end, slot, period, places in mixing.timetable(blocks, {"a": 1, "b": 1, "c": 2})
-                   for j in range(end - first) for x in [slot + j // len(places) * period + places[j % len(places)]])
+    slots = sorted(x for _, _, at in mixing.timetable(blocks, {"a": 1, "b": 1, "c": 2}) for x in at)
     assert slots == list(range(sum(blocks.values())))
     docs = docs_of(spark, corpus)
     order = mixing.mixing_order(docs, block_docs=2).collect()
@@ -241,6 +240,18 @@ def test_mixing_stays_within_a_block_of_the_shares(spark, corpus):
     assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in sorted(order, key=lambda r: r.position)]
 
 
+def test_mixing_keeps_shares_below_a_thousandth(spark):
+    weights = {"a": 0.70035, "b": 0.29955, "c": 0.0001}
+    rows = [(i, s) for i, s in enumerate("a" * 35_100 + "b" * 15_100 + "c" * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    order = mixing.mixing_order(docs, weights=weights, block_docs=1).collect()
+    assert sorted(r.slot for r in order) == list(range(len(rows)))
+    seen = collections.Counter()
+    for t, r in enumerate(sorted(order, key=lambda r: r.slot)[:50_000], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - t * w) < 1.001 for s, w in weights.items())
+
+
 def test_toxic_stems_are_learned_under_new_endings(spark, write_documents):
     rnd = random.Random(4)
     # "zugg" stands for an insult's stem in this made-up language
