@@ -49,7 +49,10 @@ def top_k_with_ties(df: DataFrame, keys: Sequence[str], value: str, k: int) -> D
     first = df.select(*keys, value, F.row_number().over(w).alias("_place")).where(F.col("_place") <= k)
     least = first.groupBy(*keys).agg(F.min(value).alias("_least"))
     # ties stay where they are: only K rows a key reach the window
-    found = df.join(least, list(keys)) if keys else df.crossJoin(F.broadcast(least))
+    least = least.select("_least", *[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)])
+    # a null key is a group too
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)]
+    found = df.join(least, same) if keys else df.crossJoin(F.broadcast(least))
     return found.where(F.col(value) >= F.col("_least")).select(*df.columns)
 
 

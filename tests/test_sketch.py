@@ -84,6 +84,12 @@ def test_heavy_hitters_keep_ties_and_small_groups(spark):
     assert got == [(1, 10), (1, 11), (1, 12), (2, 20)]
 
 
+def test_heavy_hitters_keep_the_group_without_a_port(spark):
+    counts = spark.createDataFrame([(None, 1, 9), (None, 2, 9), (None, 3, 1), (7, 1, 2)], "port int, item long, freq long")
+    got = {(r.port, r.item) for r in fq.heavy_hitters(counts, 1).collect()}
+    assert got == {(None, 1), (None, 2), (7, 1)}
+
+
 def test_parse_feed_rule(spark):
     # made-up raw feed values covering the good and bad spellings
     values = {
