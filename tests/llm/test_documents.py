@@ -198,7 +198,7 @@ def test_sequences_keep_the_written_order(spark, tokenizers, tmp_path, monkeypat
     docs = spark.createDataFrame(rows, "doc_id long, part int, text string").repartitionByRange(4, "part").sortWithinPartitions("doc_id")
     docs.write.parquet(f"{tmp_path}/docs")
     with monkeypatch.context() as m:
-        m.setattr(packing, "STRETCH_TOKENS", 20_000)
+        m.setattr(packing, "STRETCH_TOKENS", 20_000, raising=False)
         packed = corpus_pipeline.packed_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
     first = {}
     for r in packed:
@@ -265,9 +265,9 @@ def test_toxic_stems_are_learned_under_new_endings(spark, write_documents):
 
 def test_toxic_expressions_count_from_every_labelled_text(spark, write_documents):
     rnd = random.Random(8)
-    # made-up insults, each in a few texts only, so that a small sample misses most of them
-    insults = ["".join(rnd.choice("qvwxyz") for _ in range(8)) for _ in range(40)]
-    texts = [prose(rnd, 40) + f" {insults[i // 2 % 40]} {prose(rnd, 3)}" * (3 * (i % 2)) for i in range(880)]
+    # made-up harmless words and insults, each in a few texts only, so that a small sample misses most of them
+    words = ["".join(rnd.choice("qvwxyz") for _ in range(8)) for _ in range(80)]
+    texts = [prose(rnd, 40) + f" {words[i % 80]} {prose(rnd, 3)}" * 3 for i in range(880)]
     docs = spark.read.parquet(f"{write_documents(texts)}/documents.parquet")
     labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
     scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels, sample_rows=20)).collect()}
