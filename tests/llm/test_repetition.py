@@ -1,5 +1,7 @@
 """Repeated lines and periodic words, against plain Python versions on made-up texts."""
 
+import hashlib
+import os
 import random
 import re
 import zlib
@@ -77,19 +79,23 @@ def test_collapsed_texts_keep_one_period(spark, write_documents, odd_texts):
     assert best[0][1:6] == (0, None, None, None, None)
 
 
-def plain_lines(texts, min_docs=5):
-    key = lambda line: line.strip(" \t\n\v\f\r").translate(SMALL)
+def line_key(line):
+    return line.strip(" \t\n\v\f\r").translate(SMALL)
+
+
+def kept_lines(texts, min_docs=5):
+    """For every text, by place, the lines that stay."""
     held = {}
     for i, t in texts:
         for line in (t or "").split("\n"):
-            if len(key(line)) >= 40:
-                held.setdefault(key(line), set()).add(i)
+            if len(line_key(line)) >= 40:
+                held.setdefault(line_key(line), set()).add(i)
 
     def stays(i, line):
-        ids = held.get(key(line), ())
+        ids = held.get(line_key(line), ())
         return len(ids) < min_docs or i == max(ids)
 
-    return {i: [line for line in (t or "").split("\n") if stays(i, line)] for i, t in texts}
+    return [[line for line in (t or "").split("\n") if stays(i, line)] for i, t in texts]
 
 
 @pytest.mark.parametrize("partitions,batch", [(1, 3), (1, 10_000), (40, 3), (40, 10_000)])
@@ -115,13 +121,25 @@ def test_common_lines_stay_in_the_last_document(spark, write_documents, odd_text
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    want = plain_lines(list(enumerate(texts)))
+    want = kept_lines(list(enumerate(texts)))
     assert len(got) == len(texts) and any(r.n_dropped for r in got)
     for r in got:
         assert r.text == "\n".join(want[r.doc_id])
         assert r.n_lines == (texts[r.doc_id] or "").count("\n") + 1 == r.n_dropped + len(want[r.doc_id])
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stored_documents_lose_their_common_lines(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
+    want = []
+    for (i, t), kept in zip(texts, kept_lines(texts), strict=True):
+        n = (t or "").count("\n") + 1
+        want.append((i, n, n - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    got = repeated_lines.corpus_without_common_lines(spark, folder).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     line = "one made-up line with more than forty characters in it"
     rows = [(1, line), (1, line), (1, line + "\nmore"), (None, line), (2, line), (3, line)]
