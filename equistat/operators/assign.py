@@ -1,151 +1,154 @@
 """Nearest-center assignment for many clustering problems at once.
 
-A *problem* is one set of centers (a clustering run, a choice of K, an
-uploaded file), identified by key columns.  Points carry a *scope* column
-(their dataset or file); each problem names the scope it clusters.  Points
-are joined to their problems' centers by scope, one output row per point and
-problem.
-
-Centers are a parameter-sized table (problems times K rows, collected with a
-bounded size check), built on the driver into one row per problem and
-broadcast, so the point side is never shuffled.  The statements themselves
-are in :mod:`equistat.operators.step_sql`.
+A *problem* is one set of centers (a clustering run, a choice of K), identified by
+key columns.  Points carry a *scope* column (their dataset); each problem names the
+scope it clusters, and every point meets all problems of its scope.
+
+These centers are parameters, not data, so they are held on the driver and sent along
+with the tasks; points are never shuffled.  Centers that come with the data, such as
+those of every uploaded file, are a table instead: see
+:mod:`equistat.operators.fits`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
     IntegerType,
+    LongType,
+    StringType,
     StructField,
     StructType,
 )
 
+from equistat.operators.blocks import by_scope, cluster_sums, nearest, pack
 from equistat.operators.literal import values_frame
-from equistat.operators.step_sql import assigned_sql, center_columns, stats_sql, unrolled
-from equistat.operators.views import temp_views
-from equistat.sources.params import collect_bounded
-
-CENT_TYPE = ArrayType(
-    StructType(
-        [
-            StructField("cluster_id", IntegerType()),
-            StructField("center", ArrayType(DoubleType())),
-        ]
-    )
-)
 
 
 class Problems:
     """Centers of many problems, held on the driver.
 
-    ``flat``: ``key..., scope, cluster_id, center``; ``grouped``: one row per
-    problem with ``cents``, the array of ``struct(cluster_id, center)``
-    ordered by cluster_id.  ``kmax`` and ``dmax`` are the largest K and
-    dimension.
+    ``rows`` are dicts with the key columns, the scope, ``cluster_id`` and ``center``.
+    ``each`` lists every problem's key, scope, cluster ids and centers, by ascending
+    cluster id.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        rows: list,
-        key: Sequence[str],
-        scope: str,
-        schema: StructType,
-        kmax: int | None = None,
-        dmax: int | None = None,
-    ):
-        self.key = list(key)
-        self.scope = scope
-        fields = [schema[k] for k in self.key] + [
-            schema[scope],
-            StructField("cluster_id", IntegerType()),
-            StructField("center", ArrayType(DoubleType())),
+    def __init__(self, spark: SparkSession, rows: list, key: Sequence[str], scope: str, schema: StructType):
+        self.spark, self.key, self.scope = spark, list(key), scope
+        centers = [StructField("cluster_id", IntegerType()), StructField("center", ArrayType(DoubleType()))]
+        self.schema = StructType([schema[k] for k in [*self.key, scope]] + centers)
+        self.rows = [
+            tuple(r[k] for k in self.key) + (r[scope], int(r["cluster_id"]), [float(x) for x in r["center"]]) for r in rows
         ]
-        self.schema = StructType(fields)
-        flat = [
-            tuple(r[k] for k in self.key) + (r[scope], int(r["cluster_id"]), [float(x) for x in r["center"]])
-            for r in rows
-        ]
-        problems: dict = {}
-        for t in flat:
-            problems.setdefault(t[: len(self.key) + 1], []).append((t[-2], t[-1]))
-        # the shape may be fixed by the caller, so statements built for the
-        # starting problems also fit any subset of them
-        self.kmax = kmax if kmax is not None else max((len(v) for v in problems.values()), default=0)
-        self.dmax = dmax if dmax is not None else max((len(t[-1]) for t in flat), default=0)
-        grouped = []
-        for pk, cs in problems.items():
-            cs = sorted(cs, key=lambda c: c[0])
-            row = list(pk) + [cs, len(cs)]
-            if unrolled(self.kmax, self.dmax):
-                for k in range(self.kmax):
-                    cid, center = cs[k] if k < len(cs) else (None, [])
-                    row.append(cid)
-                    row.extend(center[j] if j < len(center) else None for j in range(self.dmax))
-            grouped.append(tuple(row))
-        gfields = fields[: len(self.key) + 1] + [
-            StructField("cents", CENT_TYPE),
-            StructField("n_centers", IntegerType()),
-        ]
-        if unrolled(self.kmax, self.dmax):
-            for name in center_columns(self.kmax, self.dmax):
-                gfields.append(StructField(name, IntegerType() if name.startswith("cid_") else DoubleType()))
-        self._spark = spark
-        self._flat_rows = flat
-        self._flat = None
-        self.grouped = values_frame(spark, grouped, StructType(gfields))
+        found: dict = {}
+        for *name, cluster, center in self.rows:
+            found.setdefault(tuple(name), []).append((cluster, center))
+        self.each = []
+        for (*name, scope_value), centers in found.items():
+            ids, places = zip(*sorted(centers, key=lambda c: c[0]), strict=True)
+            self.each.append((tuple(name), scope_value, ids, np.array(places)))
 
     @property
     def flat(self) -> DataFrame:
         """``key..., scope, cluster_id, center``, one row per center."""
-        if self._flat is None:
-            self._flat = values_frame(self._spark, self._flat_rows, self.schema)
-        return self._flat
+        return values_frame(self.spark, self.rows, self.schema)
 
     @classmethod
     def from_frame(cls, centers: DataFrame, key: Sequence[str], scope: str) -> "Problems":
-        cols = [*key, scope, "cluster_id", "center"]
-        rows = collect_bounded(centers.select(*cols))
-        return cls(centers.sparkSession, rows, key, scope, centers.select(*cols).schema)
+        chosen = centers.select(*key, scope, "cluster_id", "center")
+        return cls(centers.sparkSession, chosen.collect(), key, scope, chosen.schema)
 
 
-def _no_problems(points: DataFrame, problems: Problems, cols: str) -> DataFrame:
-    keys = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in problems.schema.fields if f.name in problems.key
-    )
-    return points.sparkSession.createDataFrame([], f"{keys}, {cols}" if keys else cols)
+def _by_scope(problems: Problems) -> dict:
+    found: dict = {}
+    for problem in problems.each:
+        found.setdefault(problem[1], []).append(problem)
+    return found
 
 
 def assign(points: DataFrame, problems: Problems, keep: Sequence[str] = ()) -> DataFrame:
-    """``key..., keep..., features, grp, cluster_id, sq_dist`` for every
-    point and every problem of its scope; ties go to the lowest cluster id,
-    so a repeated center only gets points under its lowest id."""
-    spark = points.sparkSession
-    if problems.kmax == 0:
-        kept = "".join(f"{points.schema[k].name} {points.schema[k].dataType.simpleString()}, " for k in keep)
-        cols = f"{kept}features array<double>, grp string, cluster_id int, sq_dist double"
-        return _no_problems(points, problems, cols)
-    with temp_views(spark, pts=points, cents=problems.grouped) as v:
-        return spark.sql(
-            assigned_sql(v["pts"], v["cents"], problems.key, problems.scope, problems.kmax, problems.dmax, keep)
-        )
+    """``key..., keep..., grp, cluster_id, sq_dist`` for every point and every problem
+    of its scope; ties go to the lowest cluster id, so a repeated center only gets
+    points under its lowest id."""
+    wanted, keep = _by_scope(problems), list(keep)
+    keys = StructType([problems.schema[k] for k in problems.key])
+    own = [points.schema[k] for k in keep] + [StructField("grp", StringType())]
+    schema = StructType([*keys, *own, StructField("cluster_id", IntegerType()), StructField("sq_dist", DoubleType())])
+    arrow = to_arrow_schema(schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for scope, at, x in by_scope(batch):
+                kept = batch.select([*keep, "grp"]).take(pa.array(at))
+                for name, _, ids, centers in wanted.get(scope, ()):
+                    cluster, apart = nearest(x, centers)
+                    key = [pa.repeat(pa.scalar(v, arrow.field(i).type), len(at)) for i, v in enumerate(name)]
+                    columns = [*key, *kept.columns, pa.array(np.array(ids, np.int32)[cluster]), pa.array(apart)]
+                    yield pa.record_batch(columns, schema=arrow)
+
+    return points.select(F.col(problems.scope).alias("scope"), "features", "grp", *keep).mapInArrow(rows, schema)
+
+
+def summed(problems: Problems, blocks: Callable) -> Callable:
+    """A function for ``mapInArrow``: a task's sums for each problem, cluster and group with points.
+
+    ``blocks`` turns the task's batches into blocks of points.
+    """
+    wanted = _by_scope(problems)
+    arrow = to_arrow_schema(stats_schema(problems))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict = {}
+        for scope, x, is_a in blocks(batches):
+            for name, _, ids, centers in wanted.get(scope, ()):
+                sums = cluster_sums(x, is_a, centers)
+                have = total.get(name)
+                total[name] = (ids, sums if have is None else have[1] + sums)
+        out = [
+            (*name, ids[k], "BA"[g], int(sums[k, g, 0]), float(sums[k, g, 1]), sums[k, g, 2:].tolist())
+            for name, (ids, sums) in total.items()
+            for k, g in zip(*np.nonzero(sums[:, :, 0]), strict=True)
+        ]
+        columns = zip(*out, strict=True) if out else [[]] * len(arrow)
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 
+    return rows
 
-def cluster_stats(points: DataFrame, problems: Problems) -> DataFrame:
-    """Per problem, cluster and group: ``n``, ``sum_sq`` (summed squared
-    distance to the cluster's center) and ``sums`` (coordinate sums).
 
-    One hash aggregation with map-side partial sums: the shuffle carries at
-    most one row per group and partition, however skewed the clusters.
-    """
-    spark = points.sparkSession
-    if problems.kmax == 0:
-        return _no_problems(points, problems, "cluster_id int, grp string, n bigint, sum_sq double, sums array<double>")
-    with temp_views(spark, pts=points, cents=problems.grouped) as v:
-        inner = assigned_sql(v["pts"], v["cents"], problems.key, problems.scope, problems.kmax, problems.dmax)
-        return spark.sql(stats_sql(inner, problems.key, problems.dmax))
+def stats_schema(problems: Problems) -> StructType:
+    """``key..., cluster_id, grp, n, sum_sq, sums``."""
+    return StructType(
+        [problems.schema[k] for k in problems.key]
+        + [
+            StructField("cluster_id", IntegerType()),
+            StructField("grp", StringType()),
+            StructField("n", LongType()),
+            StructField("sum_sq", DoubleType()),
+            StructField("sums", ArrayType(DoubleType())),
+        ]
+    )
+
+
+def added_up(partial: DataFrame, problems: Problems) -> DataFrame:
+    """The tasks' sums, added up; the shuffle carries one row per task and group at most."""
+    dim = max((centers.shape[1] for *_, centers in problems.each), default=0)
+    sums = F.filter(F.array(*[F.sum(F.get("sums", F.lit(j))) for j in range(dim)]), lambda s: s.isNotNull())
+    total = partial.groupBy(*problems.key, "cluster_id", "grp").agg(
+        F.sum("n").alias("n"), F.sum("sum_sq").alias("sum_sq"), sums.cast("array<double>").alias("sums")
+    )
+    return total
+
+
+def cluster_stats(points: DataFrame, problems: Problems) -> DataFrame:
+    """Per problem, cluster and group: ``n``, ``sum_sq`` (summed squared distance to
+    the cluster's center) and ``sums`` (coordinate sums)."""
+    chosen = points.select(F.col(problems.scope).alias("scope"), "features", "grp")
+    return added_up(chosen.mapInArrow(summed(problems, pack), stats_schema(problems)), problems)

@@ -2,11 +2,11 @@
 
 The centers of all problems are a parameter-sized table (problems times K
 rows) that the driver keeps between iterations, as Spark's own k-means does.
-Each iteration is one Spark job over the persisted points: assign every
-point of an active problem to its nearest current center, aggregate
+Each iteration is one Spark job over the points, kept in packed blocks: assign
+every point of an active problem to its nearest current center, aggregate
 per-cluster statistics, apply the update, and return the new centers.  Plans
-stay flat because every iteration starts from the cached points and a small
-local table, and a lost executor only costs the current iteration.
+stay flat because every iteration starts from the same blocks, and a lost
+executor only costs the current iteration.
 
 Stopping, per problem:
 
@@ -23,27 +23,18 @@ the final group counts and costs.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from equistat.operators.assign import Problems
-from equistat.operators.literal import values_frame
+from equistat.operators.assign import Problems, added_up, stats_schema, summed
+from equistat.operators.blocks import packed, unpack
 from equistat.operators.fair_update import update_problem
-from equistat.operators.step_sql import assigned_sql, stats_sql
+from equistat.operators.literal import values_frame
 
 
 @dataclass
@@ -123,13 +114,8 @@ def lloyd(
     start = Problems.from_frame(centers, key, scope)
     schema = start.schema
     state = {}
-    for r in start.flat.collect():
-        state[tuple(r[k] for k in key) + (int(r["cluster_id"]),)] = {
-            "scope": r[scope],
-            "center": list(r["center"]),
-            "iterations": 0,
-            "active": True,
-        }
+    for r in start.rows:
+        state[r[:nk] + (r[-2],)] = {"scope": r[nk], "center": r[-1], "iterations": 0, "active": True}
 
     def current(active_only: bool) -> list:
         return [
@@ -138,25 +124,15 @@ def lloyd(
             if v["active"] or not active_only
         ]
 
-    own_cache = not points.is_cached
-    pts = points.select(scope, "features", "grp")
-    if own_cache:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-
-    names = {n: f"eq_{n}_{uuid.uuid4().hex[:12]}" for n in ("pts", "grouped")}
-    pts.createOrReplaceTempView(names["pts"])
-    stats_text = ""
-    if start.kmax > 0:
-        assigned = assigned_sql(names["pts"], names["grouped"], key, scope, start.kmax, start.dmax)
-        stats_text = stats_sql(assigned, key, start.dmax)
+    # packed once; every pass reads the blocks
+    blocks = packed(points.withColumn("scope", F.col(scope))).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run_pass(rows: list) -> list:
         """One distributed pass: statistics of the given problems' clusters."""
         if not rows:
             return []
-        p = Problems(spark, rows, key, scope, schema, kmax=start.kmax, dmax=start.dmax)
-        p.grouped.createOrReplaceTempView(names["grouped"])
-        return spark.sql(stats_text).collect()
+        p = Problems(spark, rows, key, scope, schema)
+        return added_up(blocks.mapInArrow(summed(p, unpack), stats_schema(p)), p).collect()
 
     records = []  # (key..., iteration, shift, delta, phi of the centers it started from)
     try:
@@ -205,22 +181,9 @@ def lloyd(
 
         stat_rows = run_pass(current(active_only=False))
     finally:
-        for n in names.values():
-            spark.catalog.dropTempView(n)
-        if own_cache:
-            pts.unpersist()
+        blocks.unpersist()
 
-    stats_schema = StructType(
-        [schema[k] for k in key]
-        + [
-            StructField("cluster_id", IntegerType()),
-            StructField("grp", StringType()),
-            StructField("n", LongType()),
-            StructField("sum_sq", DoubleType()),
-            StructField("sums", ArrayType(DoubleType())),
-        ]
-    )
-    final_stats = values_frame(spark, [tuple(r) for r in stat_rows], stats_schema)
+    final_stats = values_frame(spark, [tuple(r) for r in stat_rows], stats_schema(start))
     costs = problem_costs(final_stats, key)
 
     final_cost: dict = {}

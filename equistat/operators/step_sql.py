@@ -1,26 +1,13 @@
-"""Spark SQL text for the clustering step: assign, aggregate, update.
-
-One clustering step over many problems is a single SQL statement over two
-views: the points (``scope, features, grp``) and the problems' centers, both
-flat (``key..., scope, cluster_id, center``) and grouped into one row per
-problem (``key..., scope, cents``).  Building the statement as text once per
-step keeps the driver's work to one call, and lets Catalyst plan the whole
-step: a broadcast join of the centers, the nearest-center search, one hash
-aggregation with map-side partial sums, and the update on the aggregated
-rows.
-
-The nearest-center search is unrolled into plain arithmetic (compiled by
-whole-stage code generation) when ``K * d`` is small, and uses higher-order
-functions otherwise.  Both fold squared differences left to right and break
-distance ties by the lower cluster id.
+"""Spark SQL text for one update of the centers, from per-cluster statistics.
+
+The statistics have a small row for each problem, cluster and group.  Writing the
+update as one statement keeps the driver's work to one call.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-# Largest K*d unrolled into arithmetic; beyond it, higher-order functions.
-UNROLL_LIMIT = 0
 BISECTION_STEPS = 10
 BALANCE_TOL = "1e-8"
 
@@ -35,84 +22,6 @@ def sq_dist_sql(a: str, b: str) -> str:
     return f"aggregate(zip_with({a}, {b}, (x1, y1) -> (x1 - y1) * (x1 - y1)), 0D, (s1, v1) -> s1 + v1)"
 
 
-def center_columns(kmax: int, dmax: int) -> list[str]:
-    """Names of the flattened center columns of a grouped problem row:
-    ``cid_k`` (cluster id of the k-th center) and ``c_k_j`` (coordinate j)."""
-    cols = []
-    for k in range(kmax):
-        cols.append(f"cid_{k}")
-        cols.extend(f"c_{k}_{j}" for j in range(dmax))
-    return cols
-
-
-def unrolled(kmax: int, dmax: int) -> bool:
-    return kmax * dmax <= UNROLL_LIMIT
-
-
-def distances_sql(feat: str, c: str, kmax: int, dmax: int) -> list[str]:
-    """Unrolled squared distances from a point to each of the ``kmax``
-    flattened centers of the problem row ``c`` (null past its last center).
-    Coordinates past a problem's dimension are null on both sides and add
-    nothing."""
-    out = []
-    for k in range(kmax):
-        terms = "".join(
-            f" + coalesce((get({feat}, {j}) - {c}.c_{k}_{j}) * (get({feat}, {j}) - {c}.c_{k}_{j}), 0D)"
-            for j in range(dmax)
-        )
-        out.append(f"CASE WHEN {c}.n_centers > {k} THEN 0D{terms} END")
-    return out
-
-
-def assigned_sql(
-    points: str, grouped: str, key: Sequence[str], scope: str, kmax: int, dmax: int, keep: Sequence[str] = ()
-) -> str:
-    """Every point with every problem of its scope and its nearest center:
-    ``key..., keep..., features, grp, cluster_id, sq_dist``.
-
-    Unrolled form: each distance is plain arithmetic on flat center columns,
-    the least is found with ``least`` and the first center reaching it (the
-    lowest cluster id) with ``CASE``.  Otherwise the ``cents`` array is
-    searched with higher-order functions; structs compare by distance, then
-    cluster id.
-    """
-    if kmax < 1:
-        raise ValueError("at least one center is needed")
-    kcols = ", ".join(f"c.{q(k)}" for k in key)
-    kept = "".join(f", p.{q(k)}" for k in keep)
-    outer = ", ".join(q(k) for k in [*key, *keep])
-    join = f"FROM {points} p JOIN {grouped} c ON p.{q(scope)} = c.{q(scope)}"
-    if not unrolled(kmax, dmax):
-        best = (
-            f"array_min(transform(c.cents, c1 -> named_struct('d', {sq_dist_sql('p.features', 'c1.center')}, "
-            f"'cluster_id', c1.cluster_id)))"
-        )
-        return f"""
-SELECT {outer}, features, grp, best.cluster_id AS cluster_id, best.d AS sq_dist
-FROM (SELECT /*+ BROADCAST(c) */ {kcols}{kept}, p.features, p.grp, {best} AS best {join})"""
-    dists = distances_sql("p.features", "c", kmax, dmax)
-    dcols = ", ".join(f"{d} AS d_{k}" for k, d in enumerate(dists))
-    cids = ", ".join(f"c.cid_{k}" for k in range(kmax))
-    d_min = "d_0" if kmax == 1 else "least(" + ", ".join(f"d_{k}" for k in range(kmax)) + ")"
-    pick = "CASE " + " ".join(f"WHEN d_{k} = d_min THEN cid_{k}" for k in range(kmax)) + " END"
-    return f"""
-SELECT {outer}, features, grp, {pick} AS cluster_id, d_min AS sq_dist
-FROM (
-  SELECT *, {d_min} AS d_min
-  FROM (SELECT /*+ BROADCAST(c) */ {kcols}{kept}, p.features, p.grp, {cids}, {dcols} {join})
-)"""
-
-
-def stats_sql(assigned: str, key: Sequence[str], dmax: int) -> str:
-    """Per problem, cluster and group: ``n``, ``sum_sq`` and ``sums``."""
-    keys = ", ".join(q(k) for k in key)
-    sums = ", ".join(f"sum(get(features, {j}))" for j in range(dmax))
-    return f"""
-SELECT {keys}, cluster_id, grp, count(1) AS n, sum(sq_dist) AS sum_sq, array({sums}) AS sums
-FROM ({assigned})
-GROUP BY {keys}, cluster_id, grp"""
-
-
 def wide_sql(stats: str, centers: str, key: Sequence[str], scope: str) -> str:
     """One row per center with its A and B statistics, the group means and
     squared errors (``sse = sum_sq - n |mean - center|^2``, at least 0) and
