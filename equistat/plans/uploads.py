@@ -7,24 +7,21 @@ in the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equistat.operators import metrics as mx
 from equistat.operators.assign import Problems, assign
+from equistat.operators.fits import fit_each
 from equistat.operators.lloyd import lloyd
 from equistat.plans import tables
-from equistat.plans.clustering import MAX_ITER, TOL, run_inputs, with_methods
+from equistat.plans.clustering import MAX_ITER, TOL, run_inputs
 from equistat.session import job_dir
-from equistat.sources.params import collect_bounded
 from equistat.sources.point_files import (
     good_point_lines,
     judge_point_lines,
     point_file_report as file_report,
     rejected_point_lines as quarantine,
 )
-from equistat.sources.points import valid_points
 from equistat.sources.text_points import write_points_text
 
 # The run whose fitted centers new uploads are routed to.
@@ -38,11 +35,10 @@ def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate every line once; write good points and the quarantine as
     tables and return both, read back from storage."""
-    judged = _judged(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = _judged(spark, tables_dir)
     out = job_dir(spark, "load_point_files")
     good_point_lines(judged).write.parquet(f"{out}/points")
     quarantine(judged).write.parquet(f"{out}/rejected")
-    judged.unpersist()
     return spark.read.parquet(f"{out}/points"), spark.read.parquet(f"{out}/rejected")
 
 
@@ -63,8 +59,8 @@ def point_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _two_d_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    judged = _judged(spark, tables_dir)
-    return good_point_lines(judged.where(F.col("dim") == 2))
+    """Good lines of the files of dimension 2; the other lines go to the quarantine."""
+    return _load(spark, tables_dir)[0].where(F.size("features") == 2)
 
 
 def score_uploads_against_fair_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,30 +78,10 @@ def score_uploads_against_fair_centers(spark: SparkSession, tables_dir: str) ->
 def fair_vs_standard_per_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 2-d upload: standard and fair k-means from the routing run's start
     centers, with the file's own group totals; Phi and Delta of each."""
-    points = _two_d_points(spark, tables_dir).select(
-        F.col("file_name").alias("scope"), "features", "grp"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
     start = tables.start_centers(spark, tables_dir).where(F.col("run_id") == ROUTING_RUN)
-    # one problem per file: the routing run's K centers (a parameter table,
-    # collected with a size check) repeated for every file
-    cents = [
-        F.struct(
-            F.lit(r["cluster_id"]).cast("int").alias("cluster_id"),
-            F.lit(list(r["center"])).cast("array<double>").alias("center"),
-        )
-        for r in collect_bounded(start.select("cluster_id", "center").orderBy("cluster_id"))
-    ]
-    per_file = (
-        points.select("scope")
-        .distinct()
-        .select(F.col("scope").alias("file_name"), "scope", F.explode(F.array(*cents)).alias("_c"))
-        .select("file_name", "scope", "_c.cluster_id", "_c.center")
-    )
-    both = with_methods(per_file)
-    res = lloyd(points, both, ["method", "file_name"], "scope", max_iter=MAX_ITER, tol=TOL, method_col="method")
-    o = mx.objectives(res.stats, both, ["method", "file_name"])
-    points.unpersist()
-    return o.select("file_name", "method", "n", "n_a", "n_b", "phi", "delta")
+    centers = [r["center"] for r in start.orderBy("cluster_id").collect()]
+    fits = fit_each(_two_d_points(spark, tables_dir), centers, scope="file_name", max_iter=MAX_ITER, tol=TOL)
+    return fits.select("file_name", "method", "n", "n_a", "n_b", "phi", "delta")
 
 
 def export_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from equistat.functions.text import decimal_field_ok, non_finite_word, strip_unicode_ws
+from equistat.session import job_dir
 
 POINT_LINES_SCHEMA = StructType(
     [
@@ -71,7 +72,34 @@ def _field_class(f) -> "F.Column":
 
 def judge_point_lines(lines: DataFrame) -> DataFrame:
     """Judge every line: ``line_id, file_name, line_no, line, features, grp,
-    n_coords, dim, reason`` (``reason`` null for good lines)."""
+    n_coords, reason`` (``reason`` null for good lines).
+
+    Lines are parsed once and written to the session's shared folder.  A file's
+    dimension then comes from counts alone, and only the coordinate counts that are
+    wrong for their file, usually few, are joined with the lines.
+    """
+    path = job_dir(lines.sparkSession, "point_lines")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return lines.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    parsed = kept(_parsed(lines), "parsed")
+    counts = parsed.where("reason is null").groupBy("file_name", "n_coords").count()
+    usual = Window.partitionBy("file_name").orderBy(F.desc("count"), "n_coords")
+    wrong = counts.withColumn("place", F.row_number().over(usual)).where("place > 1")
+    # written, so that Spark knows its size when it plans the join
+    wrong = kept(wrong.select("file_name", "n_coords", F.lit("wrong_dim").alias("wrong")), "wrong")
+    judged = parsed.join(wrong, ["file_name", "n_coords"], "left").withColumn("reason", F.coalesce("reason", "wrong"))
+    good = F.col("reason").isNull()
+    return judged.select(
+        "line_id", "file_name", "line_no", "line", F.when(good, F.col("features")).alias("features"),
+        F.when(good, F.col("grp")).alias("grp"), "n_coords", "reason",
+    )
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Every line with its fields and the first rule it breaks on its own."""
     trimmed = strip_unicode_ws(F.col("line"))
     fields = F.split(trimmed, ",", -1)
     n_fields = F.size(fields)
@@ -109,40 +137,11 @@ def judge_point_lines(lines: DataFrame) -> DataFrame:
         .when(~F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))), "not_finite")
         .when(F.col("_label") == "", "empty_label")
     )
-    judged = parsed.withColumn("_reason", line_reason).withColumn(
-        "grp", F.when(F.col("_label") == "A", "A").otherwise("B")
-    )
-
-    # Dimension per file: the most common coordinate count of its otherwise
-    # good lines, the smaller on ties.  One row per file and count, so small.
-    by_count = (
-        judged.where(F.col("_reason").isNull())
-        .groupBy("file_name", "n_coords")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy("file_name").orderBy(F.desc("_c"), F.asc("n_coords"))
-    dims = (
-        by_count.withColumn("_r", F.row_number().over(w))
-        .where("_r = 1")
-        .select("file_name", F.col("n_coords").cast("int").alias("dim"))
-    )
-    out = judged.join(dims, "file_name", "left").withColumn(
-        "reason",
-        F.when(F.col("_reason").isNotNull(), F.col("_reason")).when(
-            F.col("n_coords") != F.col("dim"), "wrong_dim"
-        ),
-    )
-    return out.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.when(F.col("reason").isNull(), F.col("features")).alias("features"),
-        F.when(F.col("reason").isNull(), F.col("grp")).alias("grp"),
-        F.col("n_coords").cast("int").alias("n_coords"),
-        "dim",
-        "reason",
-    )
+    grp = F.when(F.col("_label") == "A", "A").otherwise("B")
+    return parsed.select(
+        "line_id", "file_name", "line_no", "line", "features", grp.alias("grp"), F.col("n_coords").cast("int").alias("n_coords"),
+        line_reason.alias("reason"),
+    )
 
 
 def good_point_lines(judged: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def point_file_report(judged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(good).alias("n_good"),
         F.count_if(~good).alias("n_bad"),
-        F.max("dim").alias("dim"),
+        F.max(F.when(good, F.col("n_coords"))).alias("dim"),
         F.count_if(good & (F.col("grp") == "A")).alias("n_a"),
         F.count_if(good & (F.col("grp") == "B")).alias("n_b"),
     )

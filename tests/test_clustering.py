@@ -8,6 +8,7 @@ import pytest
 
 from equistat.operators.assign import Problems, cluster_stats
 from equistat.operators.fair_update import update, update_problem
+from equistat.operators.fits import fit_each
 from equistat.operators.lloyd import lloyd
 
 PTS = "scope string, features array<double>, grp string"
@@ -169,6 +170,30 @@ def test_lloyd_matches_plain_implementation(spark, method):
         assert r.iterations == want_it
 
 
+@pytest.mark.parametrize("files", [0, 13_000])
+def test_every_file_gets_its_own_fits(spark, files):
+    """Many small files beside one that holds most points."""
+    rnd = random.Random(9)
+    start = [(0.0, 0.0), (1.0, 1.0), (1.0, 1.0)]
+    point = lambda s: ([rnd.gauss(0, s), rnd.gauss(1, s)], rnd.choice("AAB"))
+    points = {f"f{i}": [point(1) for _ in range(rnd.randint(1, 5))] for i in range(files)}
+    if files:
+        points["f7"] = [point(2) for _ in range(40_000)]
+    rows = [(f, *p) for f, own in points.items() for p in own]
+    rnd.shuffle(rows)
+    got = fit_each(spark.createDataFrame(rows, "file string, features array<double>, grp string"), start, scope="file").collect()
+    assert len(got) == 2 * files
+    for r in got:
+        own = points[r.file]
+        assert r.n == len(own) and r.n_a == sum(g == "A" for _, g in own)
+        if len(own) < 10 and int(r.file[1:]) % 10 == 0:
+            centers, iterations = _plain_lloyd(own, start, r.method)
+            assert r.iterations == iterations
+            for have, want in zip(r.centers, centers, strict=True):
+                assert have == pytest.approx(want, rel=1e-9, abs=1e-9)
+            assert r.phi == pytest.approx(_phi([p for p, g in own if g == "A"], [p for p, g in own if g == "B"], centers))
+
+
 def test_problems_are_independent(spark):
     # two runs on the same points with different starts give the same
     # result as each run alone
