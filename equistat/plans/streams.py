@@ -14,7 +14,7 @@ from equistat.operators import frequency as fq
 from equistat.operators import sketch as sk
 from equistat.plans import tables
 from equistat.session import job_dir
-from equistat.sources.feed import read_feed_stream
+from equistat.sources.feed import read_feed, read_feed_stream
 from equistat.streaming import feed_stream as fs
 
 THRESHOLD = 200_000
@@ -63,11 +63,17 @@ def per_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.stored_batch_counts(spark, out)
 
 
+def _accepted(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    feeds = read_feed(spark, tables.table_path(tables_dir, "item_feed")).select("port").distinct()
+    ports = [r["port"] for r in feeds.collect()]
+    fs.ingest_until_threshold(_stream(spark, tables_dir), THRESHOLD, out, ports=ports)
+    return fs.accepted_counts(spark, out, THRESHOLD)
+
+
 def ingest_until_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, counts over whole batches accepted until the threshold."""
     out = job_dir(spark, "ingest_until_threshold")
-    fs.ingest_until_threshold(_stream(spark, tables_dir), THRESHOLD, out)
-    return fs.accepted_counts(spark, out)
+    return _accepted(spark, tables_dir, out)
 
 
 def frequency_report(accepted: DataFrame, specs: DataFrame, spec_id: int, k: int) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +113,7 @@ def frequency_report(accepted: DataFrame, specs: DataFrame, spec_id: int, k: int
 
 def _report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     out = job_dir(spark, "stream_frequency_report")
-    fs.ingest_until_threshold(_stream(spark, tables_dir), THRESHOLD, out)
-    accepted = fs.accepted_counts(spark, out)
+    accepted = _accepted(spark, tables_dir, out)
     return frequency_report(accepted, tables.specs(spark, tables_dir), REPORT_SPEC, TOP_K)
 
 
@@ -121,3 +126,17 @@ def stream_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_top_k_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming report's listing of each feed's K most frequent items."""
     return _report(spark, tables_dir)[1]
+
+
+def live_frequency_report(feeds: dict[int, DataFrame], specs: DataFrame, live: bool = True) -> DataFrame:
+    """The frequency job on live feeds of plain lines, one stream for each port.
+
+    Every port is read until it has the threshold's items, or its input ends with
+    ``live=False``.  Per port with good items: ``reached`` and the figures of
+    :func:`stream_frequency_report` over the lines taken in.
+    """
+    spark = specs.sparkSession
+    out = job_dir(spark, "live_frequency_report")
+    fs.take_live_feeds(feeds, THRESHOLD, out, live)
+    report, _ = frequency_report(fs.live_counts(spark, feeds, THRESHOLD, out), specs, REPORT_SPEC, TOP_K)
+    return report.select("port", (F.col("n_items") >= THRESHOLD).alias("reached"), "n_items", "n_distinct", "n_hitters", "avg_err_cm", "avg_err_cs")

@@ -18,15 +18,18 @@ ignore attempts cut short by a failure, so nothing is ever deleted.
 * :func:`per_batch_counts` writes each recorded batch's item counts.
 * :func:`ingest_until_threshold` accepts whole recorded batches per feed
   until the accepted items reach a threshold, deciding from the stored
-  totals of earlier micro-batches, never from driver memory.
+  counts, never from driver memory; :func:`take_live_feeds` does so for feeds
+  that are read live, each by its own query.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,38 +74,35 @@ def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     )
 
 
-def run_to_end(
-    stream: DataFrame,
-    checkpoint: str,
-    sink: Callable,
-    output_mode: str = "append",
-    stop_when: Callable[[], bool] | None = None,
-    live: bool = False,
-) -> None:
-    """Run a streaming query, then stop it.
-
-    ``sink(batch_df, epoch_id)`` is called once per micro-batch (possibly
-    again for a replayed one).  Progress is checkpointed, so calling this
-    again with the same checkpoint only processes new input.  By default
-    the query processes everything available and ends; with ``live=True``
-    it keeps reading until ``stop_when()`` (checked after every completed
-    micro-batch) is true.
+def start(stream: DataFrame, checkpoint: str, sink: Callable, output_mode: str = "append", live: bool = False) -> StreamingQuery:
+    """Start a streaming query that calls ``sink(batch_df, epoch_id)`` once per
+    micro-batch (possibly again for a replayed one).
+
+    Progress is checkpointed, so starting again with the same checkpoint only
+    processes new input.  By default the query ends with the input that is there now;
+    with ``live=True`` it goes on until someone stops it.
     """
-    writer = (
-        stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(processingTime="1 second") if live else writer.trigger(availableNow=True)
-    q: StreamingQuery = writer.start()
-    last_seen = -1
-    while q.isActive:
-        q.awaitTermination(1)
-        progress = q.lastProgress
-        if stop_when is not None and progress is not None and progress["batchId"] != last_seen:
-            last_seen = progress["batchId"]
-            if stop_when():
+    writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": "1 second"} if live else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def finish(queries: dict[StreamingQuery, Event | None]) -> None:
+    """Wait until all queries have ended; one whose event is set is stopped."""
+    while running := [q for q in queries if q.isActive]:
+        running[0].awaitTermination(0.2)
+        for q in running:
+            if queries[q] is not None and queries[q].is_set():
                 q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {q.exception()}")
+    for q, done in queries.items():
+        # a stopped query may have been interrupted in a micro-batch that it skipped
+        if q.exception() is not None and not (done and done.is_set()):
+            raise RuntimeError(f"streaming query failed: {q.exception()}")
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable, output_mode: str = "append") -> None:
+    """Run a streaming query over all input that is there now."""
+    finish({start(stream, checkpoint, sink, output_mode): None})
 
 
 def parse_stream(feed_stream: DataFrame, out: str) -> None:
@@ -164,14 +164,7 @@ def running_sketches(feed_stream: DataFrame, specs: DataFrame, out: str) -> None
     cell per hash row of every spec; the state holds one counter per cell.
     """
     rows = spec_rows(specs)
-    # Every item fans out into one cell per hash row and kind, so the work
-    # is spread over all cores first, however few files a micro-batch has.
-    items = (
-        parse_feed(feed_stream)
-        .where(F.col("item").isNotNull())
-        .select("port", "item")
-        .repartition(feed_stream.sparkSession.sparkContext.defaultParallelism)
-    )
+    items = parse_feed(feed_stream).where(F.col("item").isNotNull()).select("port", "item")
     cells = (
         hash_items_both(items, rows, ["port", "item"])
         .groupBy("kind", "port", "spec_id", "row_id", "bucket")
@@ -217,11 +210,26 @@ def stored_batch_counts(spark: SparkSession, out: str) -> DataFrame:
     return c.groupBy("port", "batch_no", "item").agg(F.sum("freq").cast("long").alias("freq"))
 
 
-def closed_ports(spark: SparkSession, out: str, threshold: int) -> set:
-    """Feeds whose accepted items have reached the threshold so far."""
-    gate = read_epochs(spark, f"{out}/gate", "port int, total bigint, last_batch bigint")
-    latest = gate.groupBy("port").agg(F.max_by("total", EPOCH).alias("total"))
-    return {r["port"] for r in latest.where(F.col("total") >= threshold).collect()}
+_COUNTS = "port int, batch_no bigint, item bigint, freq bigint"
+
+
+def accepted_batches(counts: DataFrame, threshold: int) -> DataFrame:
+    """Per port of ``port, batch_no, item, freq``: ``last_batch``, the last batch that is
+    accepted, ``total``, the items up to it, and ``closed``.
+
+    Batches count in the order of their numbers, however late they came.  A port is
+    closed once it has the threshold and a later batch has begun, so that the last
+    accepted one is complete.
+    """
+    batches = counts.groupBy("port", "batch_no").agg(F.sum("freq").alias("n"))
+    earlier = Window.partitionBy("port").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum("n").over(earlier), F.lit(0)) < threshold
+    judged = batches.withColumn("taken", taken).groupBy("port").agg(
+        F.max(F.when(F.col("taken"), F.col("batch_no"))).alias("last_batch"),
+        F.sum(F.when(F.col("taken"), F.col("n"))).alias("total"),
+        F.bool_or(~F.col("taken")).alias("closed"),
+    )
+    return judged
 
 
 def ingest_until_threshold(
@@ -231,96 +239,75 @@ def ingest_until_threshold(
     ports: list | None = None,
     live: bool = False,
 ) -> None:
-    """Accept whole recorded batches per feed until ``threshold`` items.
-
-    Batches (rows sharing a ``batch_no``) of a port are taken in ``batch_no``
-    order; a batch is accepted when the good items of the port's earlier
-    accepted batches sum to less than the threshold, so the total may pass
-    it.  Each micro-batch reads the gate state (per-port totals) that
-    earlier micro-batches stored, writes its accepted counts under
-    ``out/accepted`` and its new gate state under ``out/gate``; replaying a
-    micro-batch rewrites the same two folders and changes nothing.
-    A batch split over several micro-batches is still taken whole, and so is one
-    that comes after a later batch was accepted.  Lines without a batch number,
-    as a live text source gives them, form one batch for each micro-batch.
-
-    The query ends at the end of the available input; with ``live=True`` it
-    keeps reading until every feed in ``ports`` has reached the threshold.
+    """Take in whole recorded batches per feed until ``threshold`` items.
+
+    Batches (rows sharing a ``batch_no``) of a port count in ``batch_no`` order; a batch
+    is accepted when the good items of the port's earlier batches sum to less than the
+    threshold, so the total may pass it.  The counts of each micro-batch are stored
+    under ``out/counts`` by port and batch, and what is accepted follows from the stored
+    counts.  So a batch may be split over several micro-batches, or come after later
+    ones, and replaying a micro-batch changes nothing.
+
+    Lines of a port past its last accepted batch are dropped unparsed.  Once all feeds in
+    ``ports`` are closed the query stops, and input that is not read yet stays unread.
+    Without them it ends with the input; with ``live=True`` it never ends on its own.
     """
+    wanted = set(ports or ())
+    finish(dict([_take_in(feed_stream, threshold, out, live, lambda gate: wanted and wanted <= {r["port"] for r in gate if r["closed"]})]))
+
+
+def gate_of(spark: SparkSession, out: str, threshold: int) -> list[Row]:
+    """The rows of :func:`accepted_batches` over all that was taken in, one for each feed."""
+    return accepted_batches(read_epochs(spark, f"{out}/counts", _COUNTS), threshold).collect()
+
+
+def _take_in(
+    feed_stream: DataFrame, threshold: int, out: str, live: bool, enough: Callable[[list[Row]], bool]
+) -> tuple[StreamingQuery, Event]:
+    """A running query, and an event that is set after the micro-batch that makes the gate ``enough``."""
     if threshold < 1:
         raise ValueError("the threshold must be at least 1")
+    done, gate = Event(), gate_of(feed_stream.sparkSession, out, threshold)
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        gate = read_epochs(spark, f"{out}/gate", "port int, total bigint, last_batch bigint")
-        prior = (
-            gate.where(F.col(EPOCH) < epoch_id)
-            .groupBy("port")
-            .agg(
-                F.max_by("total", EPOCH).alias("prior_total"),
-                F.max_by("last_batch", EPOCH).alias("prior_last"),
-            )
-        )
+        nonlocal gate
+        if done.is_set():
+            return
         # lines read live carry no batch number; each micro-batch is one batch then
-        numbered = df.withColumn("batch_no", F.coalesce("batch_no", F.lit(epoch_id).cast("long")))
-        parsed = parse_feed(numbered).persist()
-        counts = (
-            parsed.where(F.col("item").isNotNull())
-            .groupBy("port", "batch_no", "item")
-            .agg(F.count(F.lit(1)).cast("long").alias("freq"))
-        )
-        # every recorded batch takes part, also one without good items
-        per_batch = parsed.groupBy("port", "batch_no").agg(F.count("item").alias("n_items"))
-        w = Window.partitionBy("port").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-        decided = (
-            per_batch.join(F.broadcast(prior), "port", "left")
-            .withColumn(
-                "before",
-                F.coalesce(F.col("prior_total"), F.lit(0)) + F.coalesce(F.sum("n_items").over(w), F.lit(0)),
-            )
-            # a batch that an earlier micro-batch began to accept is taken whole
-            .withColumn(
-                "accepted",
-                (F.col("before") < F.lit(threshold)) | F.coalesce(F.col("batch_no") <= F.col("prior_last"), F.lit(False)),
-            )
-            .persist()
-        )
-        accepted = decided.where("accepted").select("port", "batch_no")
-        write_epoch(counts.join(accepted, ["port", "batch_no"]), f"{out}/accepted", epoch_id)
-        new_gate = decided.groupBy("port").agg(
-            (
-                F.coalesce(F.first("prior_total", ignorenulls=True), F.lit(0))
-                + F.coalesce(F.sum(F.when(F.col("accepted"), F.col("n_items"))), F.lit(0))
-            ).cast("long").alias("total"),
-            F.coalesce(
-                F.max(F.when(F.col("accepted"), F.col("batch_no"))), F.first("prior_last", ignorenulls=True)
-            ).cast("long").alias("last_batch"),
-        )
-        # ports seen before but absent from this micro-batch keep their state
-        carried = prior.join(new_gate.select("port"), "port", "left_anti").select(
-            "port",
-            F.col("prior_total").cast("long").alias("total"),
-            F.col("prior_last").cast("long").alias("last_batch"),
-        )
-        write_epoch(new_gate.unionByName(carried), f"{out}/gate", epoch_id)
-        decided.unpersist()
-        parsed.unpersist()
+        lines = df.withColumn("batch_no", F.coalesce("batch_no", F.lit(epoch_id).cast("long")))
+        for feed in gate:
+            if feed["closed"]:
+                lines = lines.where(~F.col("port").eqNullSafe(feed["port"]) | (F.col("batch_no") <= feed["last_batch"]))
+        # bad lines count nothing, but their batch is there
+        counts = parse_feed(lines).groupBy("port", "batch_no", "item").agg(F.count("item").alias("freq"))
+        write_epoch(counts, f"{out}/counts", epoch_id)
+        gate = gate_of(df.sparkSession, out, threshold)
+        if enough(gate):
+            done.set()
 
-    stop_when_fn = None
-    if ports:
-        wanted = set(ports)
-        spark = feed_stream.sparkSession
+    return start(feed_stream, f"{out}/_checkpoint", sink, live=live), done
 
-        def stop_when_fn() -> bool:
-            return wanted <= closed_ports(spark, out, threshold)
 
-    run_to_end(feed_stream, f"{out}/_checkpoint", sink, stop_when=stop_when_fn, live=live)
+def accepted_counts(spark: SparkSession, out: str, threshold: int) -> DataFrame:
+    """``port, item, freq, last_batch`` over all accepted batches."""
+    counts = read_epochs(spark, f"{out}/counts", _COUNTS)
+    gate = accepted_batches(counts, threshold).select(F.col("port").alias("_port"), "last_batch")
+    taken = counts.join(F.broadcast(gate), F.col("port").eqNullSafe(F.col("_port"))).where("batch_no <= last_batch and item is not null")
+    return taken.groupBy("port", "item").agg(F.sum("freq").alias("freq"), F.first("last_batch").alias("last_batch"))
 
 
-def accepted_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``port, item, freq, last_batch`` over all accepted batches."""
-    acc = read_epochs(spark, f"{out}/accepted", "port int, batch_no bigint, item bigint, freq bigint")
-    gate = read_epochs(spark, f"{out}/gate", "port int, total bigint, last_batch bigint")
-    last = gate.groupBy("port").agg(F.max_by("last_batch", EPOCH).alias("last_batch"))
-    freq = acc.groupBy("port", "item").agg(F.sum("freq").cast("long").alias("freq"))
-    return freq.join(F.broadcast(last), "port").select("port", "item", "freq", F.col("last_batch").cast("long"))
+def take_live_feeds(feeds: dict[int, DataFrame], threshold: int, out: str, live: bool = True) -> None:
+    """Take in several live feeds at once, each by a query of its own until it has
+    ``threshold`` items; then that feed is read no further.
+
+    Each micro-batch is one batch.  With ``live=False`` a feed also ends with the input
+    that is there now.  :func:`live_counts` reads what was taken in.
+    """
+
+    enough = lambda gate: any(r["total"] >= threshold for r in gate)
+    finish(dict([_take_in(feed, threshold, f"{out}/{port}", live, enough) for port, feed in feeds.items()]))
+
+
+def live_counts(spark: SparkSession, ports: Iterable[int], threshold: int, out: str) -> DataFrame:
+    """``port, item, freq, last_batch`` of all feeds that :func:`take_live_feeds` took in."""
+    return reduce(DataFrame.union, [accepted_counts(spark, f"{out}/{port}", threshold) for port in ports])

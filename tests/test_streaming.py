@@ -9,7 +9,7 @@ import pytest
 
 from equistat.operators import frequency as fq
 from equistat.operators import sketch as sk
-from equistat.sources.feed import parse_feed, read_feed_stream
+from equistat.sources.feed import parse_feed, read_feed_stream, read_item_lines_stream
 from equistat.streaming import feed_stream as fs
 
 SCHEMA = pa.schema(
@@ -120,14 +120,14 @@ def _gate(spark, tmp_path, threshold, name):
 @pytest.mark.parametrize("threshold,accepted,last", [(6, 8, 1), (8, 8, 1), (9, 12, 2), (20, 12, 2)])
 def test_threshold_gate_accepts_whole_batches(spark, tmp_path, threshold, accepted, last):
     out = _gate(spark, tmp_path, threshold, str(threshold))
-    rows = fs.accepted_counts(spark, out).collect()
+    rows = fs.accepted_counts(spark, out, threshold).collect()
     assert sum(r.freq for r in rows) == accepted
     assert {r.last_batch for r in rows} == {last}
 
 
 def test_threshold_gate_replay_changes_nothing(spark, tmp_path):
     out = _gate(spark, tmp_path, 6, "replay")
-    before = sorted(tuple(r) for r in fs.accepted_counts(spark, out).collect())
+    before = sorted(tuple(r) for r in fs.accepted_counts(spark, out, 6).collect())
     commits = os.path.join(out, "_checkpoint", "commits")
     last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
     # forget that the last micro-batch completed, so it runs again
@@ -138,7 +138,7 @@ def test_threshold_gate_replay_changes_nothing(spark, tmp_path):
     fs.ingest_until_threshold(
         read_feed_stream(spark, str(tmp_path / "gate-src-replay"), max_files_per_trigger=1), 6, out
     )
-    assert sorted(tuple(r) for r in fs.accepted_counts(spark, out).collect()) == before
+    assert sorted(tuple(r) for r in fs.accepted_counts(spark, out, 6).collect()) == before
 
 
 def test_per_batch_counts_sum_to_frequencies(spark, feed_dir, tmp_path):
@@ -166,6 +166,52 @@ def test_live_gate_stops_when_every_feed_is_closed(spark, tmp_path):
     fs.ingest_until_threshold(
         read_feed_stream(spark, str(src), max_files_per_trigger=1), 6, out, ports=[1], live=True
     )
-    rows = fs.accepted_counts(spark, out).collect()
+    rows = fs.accepted_counts(spark, out, 6).collect()
     assert sum(r.freq for r in rows) == 8
-    assert fs.closed_ports(spark, out, 6) == {1}
+    assert [(r.port, r.total, r.closed) for r in fs.gate_of(spark, out, 6)] == [(1, 8, True)]
+
+
+def _files(folder, parts):
+    folder.mkdir()
+    for i, rows in enumerate(parts):
+        write_feed_file(str(folder), f"p{i}.parquet", rows, 4_000_000 + i)
+    return str(folder)
+
+
+def test_split_and_late_batches_count_in_order_and_later_files_stay_unread(spark, tmp_path):
+    # made-up feed: batch 1 is split, batch 0 comes last; without a port's number as well
+    lines = lambda port, batch, *items: [(port, batch, str(i)) for i in items]
+    parts = [
+        lines(1, 1, 5, 6) + lines(None, 0, 5, 5, 5),
+        lines(1, 1, 7) + lines(1, 2, 8, 8) + lines(None, 1, 9),
+        lines(1, 0, 5, 5) + lines(1, 3, 9),
+        lines(1, 4, 9),
+        lines(1, 5, 9),
+    ]
+    out = str(tmp_path / "gate")
+    source = _files(tmp_path / "src", parts)
+    fs.ingest_until_threshold(read_feed_stream(spark, source, max_files_per_trigger=1), 5, out)
+    got = {(r.port, r.item): (r.freq, r.last_batch) for r in fs.accepted_counts(spark, out, 5).collect()}
+    assert got == {(1, 5): (3, 1), (1, 6): (1, 1), (1, 7): (1, 1), (None, 5): (3, 1), (None, 9): (1, 1)}
+
+    # the same input without the late batch: files after the threshold are not taken in
+    out = str(tmp_path / "stopped")
+    source = _files(tmp_path / "long", [lines(1, 2, 8, 8)] + [lines(1, i, 1, 2, 3) for i in range(3, 40)])
+    fs.ingest_until_threshold(read_feed_stream(spark, source, max_files_per_trigger=1), 5, out, ports=[1])
+    assert {r.last_batch for r in fs.accepted_counts(spark, out, 5).collect() if r.port == 1} == {3}
+    assert len(os.listdir(os.path.join(out, "_checkpoint", "commits"))) < 2 * 38
+
+
+@pytest.mark.parametrize("port", [7, None])
+def test_live_lines_are_taken_in_until_the_threshold(spark, tmp_path, port):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    for i, text in enumerate(["1\n2\nx\n", "2\n3\r\n", "4\n", "5\n"]):  # made-up lines
+        (folder / f"{i}.txt").write_text(text)
+        os.utime(folder / f"{i}.txt", (5_000_000 + i, 5_000_000 + i))
+    feed = lambda: read_item_lines_stream(spark, "text", port, path=str(folder), maxFilesPerTrigger=1, lineSep="\n")
+    for threshold, want in ((3, {1: 1, 2: 2, 3: 1}), (99, {1: 1, 2: 2, 3: 1, 4: 1, 5: 1})):
+        out = str(tmp_path / f"live{threshold}")
+        fs.take_live_feeds({port: feed()}, threshold, out, live=threshold == 3)
+        rows = fs.live_counts(spark, [port], threshold, out).collect()
+        assert {r.item: r.freq for r in rows} == want and {r.port for r in rows} == {port}
