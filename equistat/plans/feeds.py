@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from equistat.operators import frequency as fq
 from equistat.operators import sketch as sk
+from equistat.operators.arrivals import late_lines
 from equistat.plans import tables
+from equistat.sources.feed import read_feed
 
 TOP_K = 10
 LISTING_SPEC = 3
+#: When batch 0 started; the others follow second by second.
+FEED_START = "2026-11-06 06:00:00+00:00"
 
 
 def item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,3 +184,9 @@ def feed_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and batch: rows, good items, bad lines, distinct items and
     the running total of good items."""
     return fq.feed_batch_report(tables.feed(spark, tables_dir))
+
+
+def feed_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and batch: lines sent more than a minute before the batch, and resent ones,
+    to watch late arrivals and restarts of the receiver."""
+    return late_lines(read_feed(spark, tables.table_path(tables_dir, "item_feed")), FEED_START)

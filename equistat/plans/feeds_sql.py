@@ -249,3 +249,26 @@ SELECT port, batch_no, n_rows, n_items, (n_rows - n_items)::BIGINT AS n_bad, n_d
 FROM per_batch
 """
 )
+
+FEED_LATE_LINES_SQL = """
+WITH arrivals AS (
+  SELECT port, seq, batch_no, min(sent_at) AS sent_at,
+         row_number() OVER (PARTITION BY port, seq ORDER BY batch_no) AS nth
+  FROM item_feed GROUP BY port, seq, batch_no
+),
+lines AS (
+  SELECT port, seq, min(CASE WHEN nth = 2 THEN batch_no END) AS resent FROM arrivals GROUP BY port, seq
+),
+runs AS (
+  SELECT port, min(resent) AS batch_no
+  FROM (SELECT *, count(*) FILTER (resent IS NULL) OVER (PARTITION BY port ORDER BY seq) AS run FROM lines)
+  WHERE resent IS NOT NULL GROUP BY port, run
+),
+batches AS (
+  SELECT port, batch_no, count(*)::BIGINT AS n_lines, count(*) FILTER (nth > 1)::BIGINT AS n_resent,
+         count(*) FILTER (epoch_us(sent_at) < epoch_us(TIMESTAMPTZ '2026-11-06 06:00:00+00') + (batch_no - 60) * 1000000)::BIGINT AS n_late
+  FROM arrivals GROUP BY port, batch_no
+)
+SELECT port, batch_no, n_lines, n_late, n_resent, coalesce(n_runs, 0)::BIGINT AS n_runs
+FROM batches LEFT JOIN (SELECT port, batch_no, count(*) AS n_runs FROM runs GROUP BY ALL) USING (port, batch_no)
+"""

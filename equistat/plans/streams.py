@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from equistat.operators import frequency as fq
 from equistat.operators import sketch as sk
+from equistat.operators.arrivals import hourly_changes
 from equistat.plans import tables
 from equistat.session import job_dir
 from equistat.sources.feed import read_feed, read_feed_stream
@@ -76,6 +77,13 @@ def ingest_until_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted(spark, tables_dir, out)
 
 
+def hourly_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trending items: per feed and hour, the counts that changed most against the hour before."""
+    out = job_dir(spark, "hourly_item_changes")
+    fs.first_arrivals(_stream(spark, tables_dir), out)
+    return hourly_changes(fs.arrived_lines(spark, out), TOP_K)
+
+
 def frequency_report(accepted: DataFrame, specs: DataFrame, spec_id: int, k: int) -> tuple[DataFrame, DataFrame]:
     """Report and top-K listing over accepted counts
     (``port, item, freq, last_batch``).

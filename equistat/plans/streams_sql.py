@@ -86,3 +86,24 @@ JOIN cm_est e ON e.port = l.port AND e.item = l.item AND e.spec_id = 5
 WHERE l.rank <= 10
 """
 )
+
+HOURLY_ITEM_CHANGES_SQL = f"""
+WITH {GOOD_ITEMS_CTE},
+lines AS (
+  SELECT port, date_trunc('hour', arg_min(sent_at, batch_no) AT TIME ZONE 'UTC') AS hour, arg_min(value, batch_no) AS value
+  FROM item_feed GROUP BY port, seq
+),
+counts AS (
+  SELECT l.port, l.hour, p.item, count(*)::BIGINT AS freq
+  FROM lines l JOIN (SELECT DISTINCT value, item FROM parsed WHERE item IS NOT NULL) p USING (value) GROUP BY ALL
+),
+pairs AS (
+  SELECT coalesce(a.port, b.port) AS port, coalesce(a.hour, b.hour + INTERVAL 1 HOUR) AS hour, coalesce(a.item, b.item) AS item,
+         coalesce(a.freq, 0) AS freq, coalesce(b.freq, 0) AS prev_freq
+  FROM counts a FULL JOIN counts b ON a.port = b.port AND a.item = b.item AND a.hour = b.hour + INTERVAL 1 HOUR
+)
+SELECT port, hour, rank::INTEGER AS rank, item, freq, prev_freq, freq - prev_freq AS change
+FROM (SELECT *, row_number() OVER (PARTITION BY port, hour ORDER BY abs(freq - prev_freq) DESC, item) AS rank
+      FROM pairs SEMI JOIN counts USING (port, hour) WHERE freq <> prev_freq)
+WHERE rank <= 10
+"""

@@ -157,6 +157,31 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
     return ups.groupBy("port", "item").agg(F.max("freq").cast("long").alias("freq"))
 
 
+def first_arrivals(feed_stream: DataFrame, out: str) -> None:
+    """Each line as it first arrived, kept as streaming state.
+
+    A line is a port and ``seq``; its first arrival is the one with the lowest
+    ``batch_no``, in whatever order batches come.  Bad lines are set aside under
+    ``out/rejected``.
+    """
+    quarantine_stream(feed_stream, out)
+    arrival = F.struct("batch_no", "sent_at", "item")
+    first = parse_feed(feed_stream).groupBy("port", "seq").agg(F.min(arrival).alias("first"))
+
+    def sink(df: DataFrame, epoch_id: int) -> None:
+        write_epoch(df, f"{out}/updates", epoch_id)
+
+    run_to_end(first, f"{out}/_checkpoint", sink, output_mode="update")
+
+
+def arrived_lines(spark: SparkSession, out: str) -> DataFrame:
+    """``port, seq, sent_at, item`` of every good line, as it first arrived."""
+    kind = "first struct<batch_no: bigint, sent_at: timestamp, item: bigint>"
+    ups = read_epochs(spark, f"{out}/updates", f"port int, seq bigint, {kind}")
+    first = ups.groupBy("port", "seq").agg(F.min("first").alias("first"))
+    return first.select("port", "seq", "first.sent_at", "first.item").where("item is not null")
+
+
 def running_sketches(feed_stream: DataFrame, specs: DataFrame, out: str) -> None:
     """Count-Min and Count Sketch cells per feed as streaming state.
 

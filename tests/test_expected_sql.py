@@ -68,6 +68,8 @@ CASES = {
     ),
     "sketch_hitter_recall": (feeds.sketch_hitter_recall, fsql.SKETCH_HITTER_RECALL_SQL, ["port", "spec_id"]),
     "feed_batch_report": (feeds.feed_batch_report, fsql.FEED_BATCH_REPORT_SQL, ["port", "batch_no"]),
+    "feed_late_lines": (feeds.feed_late_lines, fsql.FEED_LATE_LINES_SQL, ["port", "batch_no"]),
+    "hourly_item_changes": (streams.hourly_item_changes, ssql.HOURLY_ITEM_CHANGES_SQL, ["port", "hour", "rank"]),
     "running_counts": (streams.running_counts, fsql.ITEM_FREQUENCIES_SQL, ["port", "item"]),
     "running_sketches": (
         streams.running_sketches,
@@ -101,7 +103,7 @@ def test_job_rows_match_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["item_frequencies", "stream_totals", "group_totals", "load_point_files", "rejected_point_lines"]
+    "name", ["item_frequencies", "stream_totals", "group_totals", "load_point_files", "rejected_point_lines", "feed_late_lines", "hourly_item_changes"]
 )
 def test_odd_tables(spark, odd, name):
     job, sql, key = CASES[name]
