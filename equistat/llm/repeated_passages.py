@@ -231,5 +231,10 @@ def remove_repeats(
 
 
 def corpus_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the passages that others repeat."""
-    return remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("kept")
+    """What is left of every document without the passages that others repeat.
+
+    ``text`` is the remaining text.  A cut can fall within a character; what is left of it
+    there shows as a replacement character, while ``kept_sha256`` is that of the bytes.
+    """
+    rest = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return rest.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
