@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterator, Mapping
 from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,9 +92,10 @@ def _placed(
     else:
         shares = {s: max(weights.get(s[1:], 0), 1e-9) for s in sizes}
     blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
-    table = spark.createDataFrame(
-        [(s, i, at.tolist()) for s, i, at in timetable(blocks, shares)], "source string, part long, slots array<long>"
-    )
+    names, parts, slots = zip(*timetable(blocks, shares), strict=True) if blocks else [()] * 3
+    columns = [pa.array(names, pa.string()), pa.array(parts, pa.int64()), pa.array(slots, pa.list_(pa.int64()))]
+    # an Arrow table needs no Python worker
+    table = spark.createDataFrame(pa.table(columns, names=["source", "part", "slots"]))
     buckets = max(1, sum(sizes.values()) // BUCKET_DOCS)
     rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

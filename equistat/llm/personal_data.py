@@ -17,6 +17,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +149,9 @@ def _fit(spans: DataFrame, sample_rows: int, precision: float) -> tuple[str, flo
     """The trees as SQL over a span ``s``, and the log-odds a span needs."""
     drawn = spans.select(F.explode("base").alias("s")).select("s.*")
     drawn = drawn.orderBy(F.xxhash64(*drawn.columns), "low").limit(sample_rows)
-    made = _with_spans(spans.sparkSession.createDataFrame(_examples(), "text string, y int"), "text")
+    text, y = zip(*_examples(), strict=True)
+    # an Arrow table needs no Python worker
+    made = _with_spans(spans.sparkSession.createDataFrame(pa.table({"text": text, "y": y})), "text")
     made = made.select("y", F.explode("loose").alias("s")).where("s.checks = 1").select("s.*", "y")
     rows = [[r[f] for f in FEATURES] + [r["y"]] for r in made.collect()]
     n = len(rows)

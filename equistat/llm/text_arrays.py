@@ -36,7 +36,7 @@ def _power(of: int, n: int) -> np.ndarray:
     """of**0 .. of**(n-1) modulo 2^64, kept and grown as longer texts come."""
     have = _powers.get(of)
     if have is None or len(have) < n:
-        x = np.full(max(n, 1 << 20), of, dtype=np.uint64)
+        x = np.full(1 << max(n - 1, 1).bit_length(), of, dtype=np.uint64)
         x[0] = 1
         have = _powers[of] = np.multiply.accumulate(x)
     return have[:n]
@@ -143,7 +143,7 @@ def repeats(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def blocks(
-    texts: pa.Array, max_bytes: int = 1 << 20, letters: np.ndarray | None = None
+    texts: pa.Array, max_bytes: int = 1 << 19, letters: np.ndarray | None = None
 ) -> Iterator[tuple[int, int, TextBlock]]:
     """Cut a column into runs of rows of about max_bytes; a longer text stands alone.
 
