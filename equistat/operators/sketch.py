@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equistat.functions.hashing import affine_bucket, parity_sign
-from equistat.sources.params import collect_bounded
 
 KINDS = ("cm", "cs")
 
@@ -34,7 +33,7 @@ def spec_rows(specs: DataFrame, spec_ids: Sequence[int] | None = None) -> list:
     """Collect the (parameter-sized) spec rows, optionally for some specs."""
     if spec_ids is not None:
         specs = specs.where(F.col("spec_id").isin(list(spec_ids)))
-    rows = collect_bounded(specs.orderBy("spec_id", "row_id"))
+    rows = specs.orderBy("spec_id", "row_id").collect()
     for r in rows:
         if not (1 <= r["prime"] < 2**31):
             raise ValueError("sketch prime must lie in 1 .. 2**31-1")

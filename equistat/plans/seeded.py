@@ -18,7 +18,6 @@ from equistat.operators.lloyd import lloyd
 from equistat.operators.seeding import fit_centers
 from equistat.plans.clustering import MAX_ITER, TOL, run_inputs, with_methods
 from equistat.sources.generator import RADIUS, generate_points
-from equistat.sources.params import collect_bounded
 
 SEED = 42
 KEY = ["dataset"]
@@ -30,9 +29,7 @@ GENERATOR_K = 5
 
 def _k_by_dataset(centers: DataFrame) -> dict:
     first = centers.groupBy("dataset").agg(F.min("run_id").alias("run_id"))
-    rows = collect_bounded(
-        centers.join(first, ["dataset", "run_id"]).groupBy("dataset").agg(F.count(F.lit(1)).alias("k"))
-    )
+    rows = centers.join(first, ["dataset", "run_id"]).groupBy("dataset").agg(F.count(F.lit(1)).alias("k")).collect()
     return {r["dataset"]: int(r["k"]) for r in rows}
 
 

@@ -1,7 +1,7 @@
 """Small parameter tables: sketch shapes and starting centers.
 
 Both are sized by parameters (sketch rows, runs times K), not by data, so the
-operators may collect them to the driver or broadcast them.
+operators collect them to the driver or broadcast them.
 """
 
 from __future__ import annotations
@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest parameter table the operators accept on the driver.
-MAX_PARAM_ROWS = 100_000
-
 
 def read_sketch_specs(spark: SparkSession, path: str) -> DataFrame:
     """Sketch shapes: one row per (spec_id, row_id) with hash coefficients."""
@@ -40,14 +37,6 @@ def read_start_centers(spark: SparkSession, path: str) -> DataFrame:
     ).dropDuplicates(["run_id", "cluster_id"])
 
 
-def collect_bounded(df: DataFrame, limit: int = MAX_PARAM_ROWS) -> list:
-    """Collect a parameter table, refusing one larger than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"parameter table has more than {limit} rows")
-    return rows
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
