@@ -174,7 +174,7 @@ def remove_repeats(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, block in blocks(batch["text"]):
+            for first, _, block in blocks(batch["text"], max_bytes=1 << 20):
                 row, start, size, anchor = stretches(block, length)
                 begin = block.offsets[row] + start
                 at = pa.array(row + first)
