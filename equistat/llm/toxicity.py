@@ -1,12 +1,14 @@
-"""Toxicity of documents from two Kneser-Ney language models over characters.
-
-One model is learned from toxic documents, one from ordinary ones.  Characters
-rather than words let an insult's stem count under any ending.  Expressions are
-counted over all labelled texts.  Both models discount what they saw and hand the
-freed share down to shorter contexts, at last to character pairs counted over the
-whole corpus, which both share; so rare expressions speak for neither side.  A text's score compares its log-likelihoods
-per character, over all of it and over its most toxic passage, and a logistic
-curve turns them into a probability.
+"""Toxicity of documents from two Kneser-Ney language models over words.
+
+One model is learned from toxic documents, one from ordinary ones.  Both discount
+the words they saw and hand the freed share down to the words' beginnings, so that
+an insult's stem counts under any ending, and from there to counts over the whole
+corpus, which both share; so rare expressions speak for neither side.  A text's score
+compares its log-likelihoods per word, over all of it and over the two words that
+speak most for either side, and a logistic curve turns them into a probability.
+
+Words are runs of letters.  Texts in scripts without spaces need to be split into
+words before.
 """
 
 from __future__ import annotations
@@ -16,22 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equistat.llm.text_arrays import TextBlock, blocks
+from equistat.llm.text_arrays import TextBlock, blocks, mix, repeats
 from equistat.session import job_dir
 
-#: Bytes in the longer and the shorter expression; both models know these two orders.
-ORDERS = (6, 4)
-#: Cells of each table of expressions, a prime; they bound the model at some 70 MB.
-CELLS = 2_097_143
-#: Large, since many expressions of a corpus stand in one text only.
+#: Bytes of a word's beginning.
+STEM_BYTES = 4
+#: Large, since many words of a corpus stand in one text only.
 DISCOUNT = 2.0
-PASSAGE_BYTES = 24
+TOP_WORDS = 2
 FOLDS = 3
-#: Counted expressions that a task holds before it hands them on.
-HELD = 4_000_000
+#: Counted words that a task holds before it hands them on.
+HELD = 2_000_000
+#: Labels up to this many (some 200 MB) go to the texts; beyond, both are shuffled.
+BROADCAST_LABELS = 1 << 23
 
 #: Small letters; ASCII digits and punctuation separate words.
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -39,136 +41,156 @@ _LETTERS[65:91] += 32
 _LETTERS[[*range(0, 65), *range(91, 97), *range(123, 128)]] = 32
 
 
-def _grams(data: np.ndarray, n: int) -> np.ndarray:
-    """At every byte, it and the n - 1 before it as one number."""
-    gram = data.astype(np.uint64)
-    for i in range(1, n):
-        gram[i:] |= data[:-i].astype(np.uint64) << np.uint64(8 * i)
-    return gram
-
-
-def _cell(gram: np.ndarray) -> np.ndarray:
-    """The remainder by CELLS; numpy divides by a constant faster than it takes remainders."""
-    return (gram - gram // np.uint64(CELLS) * np.uint64(CELLS)).astype(np.int64)
-
-
-def _within(block: TextBlock, n: int) -> np.ndarray:
-    """Whether the n bytes up to each one lie in one text."""
-    return np.arange(len(block.data)) - np.repeat(block.offsets[:-1], np.diff(block.offsets)) >= n - 1
-
-
-@dataclass(frozen=True)
-class Order:
-    """Discounted shares of expressions, and what their contexts leave to the shorter order."""
-
-    share: np.ndarray
-    left: np.ndarray
-
-    def __reduce__(self) -> tuple:
-        """Packed, since every executor stores the model and most cells may be unused."""
-        return _unpacked, tuple(pa.compress(x.tobytes(), codec="zstd", asbytes=True) for x in (self.share, self.left))
-
+def _keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Of every word: its key and that of its beginning, which no word has."""
+    starts, ends = block.words
+    return block.word_hashes, mix(block.hashes(starts, np.minimum(starts + STEM_BYTES, ends)) + np.uint64(1))
 
-def _unpacked(*tables: bytes) -> Order:
-    return Order(*(np.frombuffer(pa.decompress(x, 4 * CELLS, codec="zstd"), np.float32) for x in tables))
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """From ``text`` and ``mark``: in how many texts of each mark a word stands.
 
-def count_expressions(texts: DataFrame) -> DataFrame:
-    """From ``text``, ``y`` and ``fold``: per kind and longer expression, how often each fold has it."""
+    The mark is kind times FOLDS plus fold, or -1 for a text that only counts for the
+    whole corpus.  Columns: ``word``, ``stem``, ``n`` (all texts), and ``t0``.. and ``o0``..,
+    the toxic and the ordinary texts of each fold.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+            word, stem, mark, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            own = word + mix(mark.astype(np.uint64) + np.uint64(2))
+            order = np.argsort(own)
+            own = own[order]
+            first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            at = order[first]
+            return word[at], stem[at], mark[at], np.add.reduceat(n[order], first)
 
-        def summed() -> pa.RecordBatch:
-            keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(keys)
-            keys = keys[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            return pa.record_batch({"key": pa.array(keys[first].astype(np.int64)), "n": pa.array(np.add.reduceat(counts[order], first))})
+        def batch_of(word: np.ndarray, stem: np.ndarray, mark: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"word": word.view(np.int64), "stem": stem.view(np.int64), "mark": mark, "n": n})
 
         for batch in batches:
-            mark = batch["mark"].to_numpy().astype(np.uint64) << np.uint64(8 * ORDERS[0])
+            marks = batch["mark"].to_numpy()
             for start, end, block in blocks(batch["text"], letters=_LETTERS):
-                keys = _grams(block.data, ORDERS[0]) | np.repeat(mark[start:end], np.diff(block.offsets))
-                keys = keys[_within(block, ORDERS[0])]
-                if len(keys):
-                    held.append(np.unique(keys, return_counts=True))
-                if sum(len(k) for k, _ in held) > HELD:
-                    yield summed()
-                    held.clear()
+                word, stem = _keys(block)
+                if len(word):
+                    once = ~repeats(word, block.word_text)[0]
+                    mark = marks[start:end][block.word_text[once]]
+                    held.append(summed([(word[once], stem[once], mark, np.ones(len(mark), np.int64))]))
+                if sum(len(x[0]) for x in held) > HELD:
+                    held = [summed(held)]
+                    if len(held[0][0]) > HELD // 2:
+                        yield batch_of(*held.pop())
         if held:
-            yield summed()
+            yield batch_of(*summed(held))
 
-    marked = texts.select("text", (F.col("y").cast("int") * FOLDS + F.col("fold")).cast("int").alias("mark"))
-    size = 2 ** (8 * ORDERS[0])
-    counted = marked.mapInArrow(rows, "key long, n long").selectExpr(f"key % {size} as gram", f"key div {size} as mark", "n")
-    folds = [F.sum(F.when(F.col("mark") % FOLDS == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(FOLDS)]
-    return counted.groupBy(F.expr(f"int(mark div {FOLDS})").alias("y"), "gram").agg(*folds)
+    counted = texts.select("text", "mark").mapInArrow(rows, "word long, stem long, mark int, n long")
+    folds = [
+        F.sum(F.when(F.col("mark") == y * FOLDS + i, F.col("n")).otherwise(0)).alias(f"{kind}{i}")
+        for y, kind in enumerate("ot")
+        for i in range(FOLDS)
+    ]
+    return counted.groupBy("word", "stem").agg(F.sum("n").alias("n"), *folds)
 
 
-def learn(counted: DataFrame, without: int | None = None) -> tuple[list[Order], list[Order]]:
-    """The toxic and the ordinary orders, shorter first, from all folds but one.
+@dataclass(frozen=True)
+class Words:
+    """Log-likelihood ratios of words and beginnings, by ascending key.
 
-    The longer order counts occurrences, the shorter one different preceding bytes.
+    Each has one for every fold left out, and at last that of all folds.  ``unknown``
+    holds those of words that neither kind of text has, ``unseen`` what a word adds to
+    the ratio of its beginning.
     """
-    n = " + ".join(f"n{i}" for i in range(FOLDS) if i != without)
-    longer = counted.select("y", "gram", F.expr(n).alias("n")).where("n > 0")
-    wider = longer.selectExpr("y", f"gram % {2 ** (8 * ORDERS[1] + 8)} as gram").distinct()
-    shorter = wider.groupBy("y", F.expr(f"gram % {2 ** (8 * ORDERS[1])}").alias("gram")).agg(F.count("*").alias("n"))
-    sides: tuple[list[Order], list[Order]] = ([], [])
-    for order in (shorter, longer):
-        total = F.sum("n").over(Window.partitionBy("y", F.expr("gram div 256")))
-        shares = order.withColumn("share", (F.col("n") - DISCOUNT) / total).where(f"n > {DISCOUNT}")
-        both = F.expr(f"stack(2, 0, int(gram % {CELLS}), 1, int(gram div 256 % {CELLS}))").alias("context", "cell")
-        sums = shares.select("y", "share", both).groupBy("y", "context", "cell").agg(F.sum("share").cast("float").alias("share"))
-        y, context, cell, share = (c.to_numpy() for c in sums.toArrow().select(["y", "context", "cell", "share"]).columns)
-        for side, kind in zip(sides, (1, 0), strict=True):
-            tables = np.zeros((2, CELLS), np.float32)
-            for i in (0, 1):
-                own = (y == kind) & (context == i)
-                tables[i, cell[own]] = share[own]
-            np.minimum(tables[0], 1, out=tables[0])
-            np.maximum(1 - tables[1], 1e-3, out=tables[1])
-            side.append(Order(*tables))
-    return sides
+
+    keys: np.ndarray
+    ratios: np.ndarray
+    unseen: np.ndarray
+    unknown: np.ndarray
+
+    def of(self, block: TextBlock, column: int) -> np.ndarray:
+        """The ratio of every word of the block."""
+        word, stem = _keys(block)
+        out = np.full(len(word), self.unknown[column])
+        if len(self.keys):
+            for keys, more in ((stem, self.unseen[column]), (word, 0.0)):
+                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+                known = self.keys[at] == keys
+                out[known] = self.ratios[at[known], column] + more
+        return out
+
+
+def learn(counted: DataFrame) -> Words:
+    """Both models from the counts of ``count_words``, compared word by word."""
+    models = range(FOLDS + 1)
+    sides = [(kind, i) for kind in "to" for i in models]
+
+    def seen(kind: str, without: int) -> Column:
+        return sum((F.col(f"{kind}{i}") for i in range(FOLDS) if i != without), F.lit(0))
+
+    def kept(n: Column) -> Column:
+        return F.greatest(n - DISCOUNT, F.lit(0.0))
+
+    def totals(table: DataFrame) -> dict[str, float]:
+        sums = [F.sum(f"{k}_{i}").alias(f"{k}_{i}") for k, i in sides] + [F.sum("n").alias("n")]
+        row = table.agg(*sums, *(F.sum(kept(F.col(f"{k}_{i}"))).alias(f"kept_{k}_{i}") for k, i in sides)).first()
+        found = {name: float(x or 0) for name, x in row.asDict().items()}
+        # the share that discounting leaves to the shorter expression
+        return found | {f"left_{k}_{i}": 1 - found[f"kept_{k}_{i}"] / max(found[f"{k}_{i}"], 1) for k, i in sides}
+
+    words = counted.select("word", "stem", "n", *(seen(k, i).alias(f"{k}_{i}") for k, i in sides))
+    # as Kneser and Ney do, a beginning counts once for every different word that has it
+    types = [F.count_if(F.col(f"{k}_{i}") > 0).alias(f"{k}_{i}") for k, i in sides]
+    stems = words.groupBy("stem").agg(F.sum("n").alias("n"), *types)
+    of_words, of_stems = totals(words), totals(stems)
+
+    def share(n: Column, side: str, of: dict[str, float], lower: Column) -> Column:
+        return kept(n) / max(of[side], 1) + of[f"left_{side}"] * lower
+
+    corpus = F.col("n") / max(of_stems["n"], 1)
+    stems = stems.select("stem", F.col("n").alias("all"), F.greatest(*(F.col(f"{k}_{i}") for k, i in sides)).alias("most"),
+        *(share(F.col(f"{k}_{i}"), f"{k}_{i}", of_stems, corpus).alias(f"stem_{k}_{i}") for k, i in sides))
+    of_stem = [F.log(F.col(f"stem_t_{i}") / F.col(f"stem_o_{i}")).cast("float").alias(f"r{i}") for i in models]
+    known = words.where(F.greatest(*(F.col(f"{k}_{i}") for k, i in sides)) > DISCOUNT).join(stems, "stem")
+    lower = {f"{k}_{i}": F.col(f"stem_{k}_{i}") * F.col("n") / F.col("all") for k, i in sides}
+    own = {side: share(F.col(side), side, of_words, lower[side]) for side in lower}
+    of_word = [F.log(own[f"t_{i}"] / own[f"o_{i}"]).cast("float").alias(f"r{i}") for i in models]
+    rows = known.select(F.col("word").alias("key"), *of_word).union(
+        stems.where(F.col("most") > DISCOUNT).select(F.col("stem").alias("key"), *of_stem)
+    ).toArrow()
+
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    unseen, unknown = (np.array([np.log(of[f"left_t_{i}"] / of[f"left_o_{i}"]) for i in models]) for of in (of_words, of_stems))
+    return Words(keys[order], np.stack([rows[f"r{i}"].to_numpy()[order] for i in models], axis=1), unseen, unseen + unknown)
+
+
+def evidence(words: Words, block: TextBlock, column: int = FOLDS) -> np.ndarray:
+    """Per text: mean log-likelihood ratio, those of its most toxic and its most ordinary words, log size and 1."""
+    first = block.first_word
+    sizes = np.diff(first)
+    out = np.zeros((block.n, 5))
+    out[:, 3:] = np.stack([np.log1p(sizes), np.ones(block.n)], axis=1)
+    if not sizes.any():
+        return out
+    ratio, text = words.of(block, column), block.word_text
+    out[:, 0] = np.bincount(text, ratio, block.n) / np.maximum(sizes, 1)
+    once = ~repeats(block.word_hashes, text)[0]
+    ratio, text = ratio[once], text[once]
+    ratio = ratio[np.lexsort((-ratio, text))]
+    at, first = np.arange(len(text)), np.searchsorted(text, np.arange(block.n + 1))
+    for column, end in ((1, at - first[text] < TOP_WORDS), (2, first[text + 1] - at <= TOP_WORDS)):
+        out[:, column] = np.bincount(text[end], ratio[end], block.n) / TOP_WORDS
+    return out
 
 
 @dataclass(frozen=True)
 class Model:
-    """``common`` has the corpus' share of each byte after each other byte."""
-
-    toxic: list[Order]
-    ordinary: list[Order]
-    common: np.ndarray
+    words: Words
     curve: np.ndarray
 
-    def evidence(self, block: TextBlock) -> np.ndarray:
-        """Per text: mean log-likelihood ratio, that of its most toxic passage, log size and 1."""
-        sizes = np.diff(block.offsets)
-        out = np.stack([np.zeros(block.n), np.zeros(block.n), np.log1p(sizes), np.ones(block.n)], axis=1)
-        if not len(block.data):
-            return out
-        shared = self.common[_grams(block.data, 2).astype(np.int64)]
-        sides = [shared, shared]
-        for i, n in enumerate(reversed(ORDERS)):
-            gram = _grams(block.data, n)
-            cell, context = _cell(gram), _cell(gram >> np.uint64(8))
-            sides = [
-                side[i].share[cell] + side[i].left[context] * lower
-                for side, lower in zip((self.toxic, self.ordinary), sides, strict=True)
-            ]
-        ratio = np.log(sides[0] / sides[1])
-        first, last = block.offsets[:-1], block.offsets[1:]
-        for i in range(ORDERS[0] - 1):  # contexts that would reach into the text before
-            ratio[first[sizes > i] + i] = 0
-        sums = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
-        end = np.minimum(np.arange(len(ratio)) + PASSAGE_BYTES, np.repeat(last, sizes))
-        out[:, 0] = (sums[last] - sums[first]) / np.maximum(sizes, 1)
-        out[sizes > 0, 1] = np.maximum.reduceat(sums[end] - sums[:-1], first[sizes > 0]) / PASSAGE_BYTES
-        return out
-
     def score(self, block: TextBlock) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.evidence(block) @ self.curve, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(evidence(self.words, block) @ self.curve, -30, 30)))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, l2: float = 1e-2) -> np.ndarray:
@@ -186,69 +208,65 @@ def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, l2: float = 1e-2) ->
     return w
 
 
-def common_pairs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each byte follows each other one, over all documents."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for _, _, block in blocks(batch["text"], letters=_LETTERS):
-                total += np.bincount(_grams(block.data, 2).astype(np.int64), minlength=1 << 16)
-        at = np.flatnonzero(total)
-        yield pa.record_batch({"pair": pa.array(at, pa.int32()), "n": pa.array(total[at])})
-
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(pairs, "pair int, n long")
-    rows = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.full(1 << 16, 0.1)
-    table[rows["pair"].to_numpy()] += rows["n"].to_numpy()
-    table = table.reshape(256, 256)
-    return (table / table.sum(axis=1, keepdims=True)).ravel().astype(np.float32)
-
-
 def fit(
     docs: DataFrame, labels: DataFrame, *, sample_rows: int = 2_500, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "toxic",
 ) -> Model:
-    """Learn the expressions of all labelled documents, and the common pairs of all documents.
+    """Learn the words of all labelled documents, and the shared counts of all documents.
 
-    Only the curve, four weights, is fitted on a sample: at most ``sample_rows``
-    documents of either kind, drawn by a hash of their id.  The models scoring them
+    Only the curve, five weights, is fitted on a sample: at most ``sample_rows``
+    documents of either kind, drawn by a hash of their text.  The models scoring them
     for that had not seen them.  The curve is corrected for the true share of toxic
     documents.  Without documents of both kinds, no text counts as toxic.
+
+    Of labelled copies of a text, one counts; it is toxic if any is.  An id that stands
+    in several rows takes the label of any of them for all its texts.
     """
+    spark = docs.sparkSession
     known = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
         .agg((F.max(label_col) > 0).alias("y"))
     )
-    counts = {row["y"]: row["count"] for row in known.groupBy("y").count().collect()}
-    n = min(sample_rows, counts.get(True, 0), counts.get(False, 0))
-    common = common_pairs(docs, text_col)
-    drawn = [known.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(n) for y in (True, False)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text <> ''")
-
-    def labelled(by: DataFrame) -> DataFrame:
-        # copies of a text would make its rare expressions look frequent
-        found = texts.join(by, "id").groupBy("text").agg(F.max("y").alias("y"))
-        return found.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
-
-    rows = labelled(F.broadcast(drawn[0].union(drawn[1]))).toArrow()
-    text, y, fold = rows["text"].combine_chunks(), rows["y"].to_numpy().astype(float), rows["fold"].to_numpy()
-    if not 0 < y.sum() < len(y):
-        nothing = [Order(np.zeros(CELLS, np.float32), np.ones(CELLS, np.float32))] * len(ORDERS)
-        return Model(nothing, nothing, common, np.array([0.0, 0.0, 0.0, -5.0]))
-    path = job_dir(docs.sparkSession, "toxicity")
-    count_expressions(labelled(known)).write.parquet(path)
-    counted = docs.sparkSession.read.parquet(path)
-
-    evidence = np.zeros((len(y), 4))
-    for i in range(FOLDS):
-        model, place = Model(*learn(counted, without=i), common, np.zeros(4)), np.flatnonzero(fold == i)
-        for start, end, block in blocks(text.take(pa.array(place)), letters=_LETTERS):
-            evidence[place[start:end]] = model.evidence(block)
-    curve = logistic(evidence, y)
-    curve[3] += np.log(counts[True] / counts[False])
-    return Model(*learn(counted), common, curve)
+    path = job_dir(spark, "toxicity")
+    # copies of a text would make its rare words look frequent
+    hashed = texts.select("id", F.xxhash64("text").alias("hash")).join(known, "id")
+    hashed.groupBy("hash").agg(F.min("id").alias("id"), F.max("y").alias("y"), F.count("*").alias("copies")).write.parquet(f"{path}/labels")
+    single = spark.read.parquet(f"{path}/labels")
+    counts = {row["y"]: row for row in single.groupBy("y").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect()}
+    if len(counts) < 2:
+        nothing = np.zeros(FOLDS + 1)
+        return Model(Words(np.empty(0, np.uint64), np.empty((0, FOLDS + 1), np.float32), nothing, nothing), np.array([0.0, 0.0, 0.0, 0.0, -5.0]))
+
+    fold = F.pmod("hash", F.lit(FOLDS)).cast("int")
+    marks = single.select("id", "hash", (F.col("y").cast("int") * FOLDS + fold).alias("mark"))
+    if sum(row["texts"] for row in counts.values()) <= BROADCAST_LABELS:
+        marks = F.broadcast(marks)
+    hashes = texts.withColumn("hash", F.xxhash64("text"))
+    marked = hashes.join(marks, ["id", "hash"], "left").select("text", F.coalesce("mark", F.lit(-1)).alias("mark"))
+    count_words(marked).write.parquet(f"{path}/words")
+    words = learn(spark.read.parquet(f"{path}/words"))
+
+    n = min(sample_rows, *(row["texts"] for row in counts.values()))
+    drawn = [single.where(F.col("y") == y).orderBy(F.xxhash64("hash"), "hash").limit(n) for y in (True, False)]
+    sample = hashes.join(F.broadcast(drawn[0].union(drawn[1])), ["id", "hash"])
+    shared = spark.sparkContext.broadcast(words)
+
+    def unseen_by(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = batch["fold"].to_numpy()
+            for start, end, block in blocks(batch["text"], letters=_LETTERS):
+                every = np.stack([evidence(shared.value, block, i) for i in range(FOLDS)])
+                own = every[folds[start:end], np.arange(end - start)]
+                yield pa.record_batch({"y": batch["y"][start:end], "x": pa.array(list(own), pa.list_(pa.float64()))})
+
+    rows = sample.select("text", "y", fold.alias("fold")).mapInArrow(unseen_by, "y boolean, x array<double>").toArrow()
+    y = rows["y"].to_numpy().astype(float)
+    curve = logistic(np.array(rows["x"].to_pylist()), y)
+    curve[-1] += np.log(counts[True]["rows"] / counts[False]["rows"])
+    shared.unpersist()
+    return Model(words, curve)
 
 
 def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
