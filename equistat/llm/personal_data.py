@@ -49,29 +49,69 @@ LOOSE = (
 FEATURES = {
     "kind": 0, "digits": 0, "letters": 0, "others": 0, "before": 0, "after": 0, "named": 1, "sentence": -1, "reference": -1,
 }
-_SPAN = "array<struct<kind: int, low: int, high: int, hit: string>>"
+#: ``lead`` is the text before the span, up to 30 characters, ``next`` the character after it.
+_SPAN = "struct<low: int, loose: int, high: int, kind: int, hit: string, lead: string, next: string>"
 #: Words that announce personal data; any language's own can be added.
 _NAMES = "mail|card|phone|tel|call|contact|address"
 #: Words that announce other numbers.
 _REFERENCES = r"\\b(?:ref|order|invoice|serial|ticket|isbn|item|part|batch|version)"
 
 
-def _located(kind: int, test: str, pattern: str) -> str:
+def _running(items: str, start: str, step: str, out: str, kind: str) -> str:
+    """For every item ``x``, ``out`` (of type ``kind``) from it and the state ``a`` that the items before it left.
+
+    Appending copies an array, so results are gathered in short arrays first; the time
+    then hardly grows faster than the number of items.
+    """
+    return f"""transform(array({items}), v -> flatten(aggregate(
+        sequence(0, size(v) div 128),
+        named_struct('a', {start}, 'out', cast(array() as array<array<{kind}>>)),
+        (done, k) -> transform(array(aggregate(
+            slice(v, k * 128 + 1, 128),
+            named_struct('a', done.a, 'out', cast(array() as array<{kind}>)),
+            (part, x) -> transform(array(part.a), a -> named_struct('a', {step}, 'out', array_append(part.out, {out})))[0]
+        )), part -> named_struct('a', part.a, 'out', array_append(done.out, part.out)))[0],
+        done -> done.out)))[0]"""
+
+
+def _located(kind: int, test: str, pattern: str, loose: int) -> str:
     """All matches of a pattern with their places in code points.
 
     Splitting by the pattern gives the gaps between the matches; adding up their
     lengths gives the places, which no built-in function returns.
     """
-    return f"""
-        if({test}, aggregate(
-            arrays_zip(split(text, r'{pattern}', -1), regexp_extract_all(text, r'{pattern}', 0)),
-            named_struct('at', 0, 'found', cast(array() as {_SPAN})),
-            (a, x) -> named_struct(
-                'at', a.at + length(x.`0`) + length(coalesce(x.`1`, '')),
-                'found', if(x.`1` is null, a.found, array_append(a.found, named_struct(
-                    'kind', {kind}, 'low', a.at + length(x.`0`),
-                    'high', a.at + length(x.`0`) + length(x.`1`), 'hit', x.`1`)))),
-            a -> a.found), cast(array() as {_SPAN}))"""
+    matches = f"""transform(
+        array(named_struct('gaps', split(text, r'{pattern}', -1), 'hits', regexp_extract_all(text, r'{pattern}', 0))),
+        m -> transform(m.hits, (hit, i) -> named_struct('gap', m.gaps[i], 'hit', hit,
+            'next', left(concat(m.gaps[i + 1], coalesce(get(m.hits, i + 1), '')), 1))))[0]"""
+    spans = _running(
+        matches,
+        "named_struct('at', 0, 'tail', '')",
+        "named_struct('at', a.at + length(x.gap) + length(x.hit), 'tail', right(concat(a.tail, x.gap, x.hit), 30))",
+        f"""named_struct('low', a.at + length(x.gap), 'loose', {loose}, 'high', a.at + length(x.gap) + length(x.hit),
+            'kind', {kind}, 'hit', x.hit, 'lead', right(concat(a.tail, x.gap), 30), 'next', x.next)""",
+        _SPAN,
+    )
+    return f"if({test}, {spans}, cast(array() as array<{_SPAN}>))"
+
+
+def _apart(base: str, loose: str) -> str:
+    """The loose spans that overlap no base span.
+
+    In the order of their starts, it is enough to know how far the base spans before
+    one reach, and, going backwards, where the next base span begins.  Of equal spans, one stays.
+    """
+    ordered = f"transform(array(array_sort(concat({base}, {loose}))), v -> filter(v, (x, i) -> i = 0 or x <> get(v, i - 1)))[0]"
+    judged = f"struct<s: {_SPAN}, free: boolean>"
+    ahead = _running(
+        ordered, "0", "if(x.loose = 0, greatest(a, x.high), a)",
+        "named_struct('s', x, 'free', x.loose = 1 and a <= x.low)", judged,
+    )
+    back = _running(
+        f"reverse({ahead})", "2147483647", "if(x.s.loose = 0, least(a, x.s.low), a)",
+        "named_struct('s', x.s, 'free', x.free and a >= x.s.high)", judged,
+    )
+    return f"transform(filter({back}, x -> x.free), x -> x.s)"
 
 
 def _checks(s: str) -> str:
@@ -95,19 +135,19 @@ _SIDE = "case when {c} = '' or {c} rlike '^[ \n\t\r]' then 0 when {c} rlike '^[0
 def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
     """Adds to the text ``base``, the strict spans, and ``loose``, further ones with their features."""
     found = docs.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
-    strict, loose = (f"concat({', '.join(_located(*p) for p in patterns)})" for patterns in (STRICT, LOOSE))
+    strict, loose = (
+        f"concat({', '.join(_located(*p, loose=i) for p in patterns)})" for i, patterns in enumerate((STRICT, LOOSE))
+    )
     found = found.withColumn("base", F.expr(f"filter({strict}, s -> {_checks('s')})"))
-    found = found.withColumn("loose", F.expr(f"array_distinct({loose})"))
-    found = found.withColumn("loose", F.expr("filter(loose, s -> not exists(base, b -> b.low < s.high and s.low < b.high))"))
-    around = "substring(text, s.low - 29 + greatest(0, 30 - s.low), least(30, s.low))"
+    found = found.withColumn("loose", F.expr(_apart("base", loose)))
     features = f"""s -> named_struct(
         'kind', s.kind, 'low', s.low, 'high', s.high,
         'digits', length(regexp_replace(s.hit, '[^0-9]', '')), 'letters', length(regexp_replace(s.hit, '[^A-Za-z]', '')),
         'others', length(regexp_replace(s.hit, '[0-9A-Za-z]', '')), 'checks', int({_checks('s')}),
-        'before', {_SIDE.format(c="if(s.low = 0, '', substring(text, s.low, 1))")},
-        'after', {_SIDE.format(c='substring(text, s.high + 1, 1)')},
-        'named', int(lower({around}) rlike '{_NAMES}'), 'sentence', int(s.hit rlike '[^ ][.] |[.] [A-Z]'),
-        'reference', int(lower({around}) rlike '{_REFERENCES}'))"""
+        'before', {_SIDE.format(c="right(s.lead, 1)")},
+        'after', {_SIDE.format(c='s.next')},
+        'named', int(lower(s.lead) rlike '{_NAMES}'), 'sentence', int(s.hit rlike '[^ ][.] |[.] [A-Z]'),
+        'reference', int(lower(s.lead) rlike '{_REFERENCES}'))"""
     return found.withColumn("base", F.expr(f"transform(base, {features})")).withColumn("loose", F.expr(f"transform(loose, {features})"))
 
 
@@ -172,14 +212,18 @@ def _fit(spans: DataFrame, sample_rows: int, precision: float) -> tuple[str, flo
 def _chosen(spans: DataFrame, model: tuple[str, float]) -> DataFrame:
     """Replaces ``loose`` by ``added``: what the trees accept, the best of overlapping spans."""
     score, threshold = model
-    scored = f"""filter(transform(loose, s -> named_struct('kind', s.kind, 'low', s.low, 'high', s.high,
-        'checks', s.checks, 'score', {score})), s -> s.checks = 1 and s.score >= {threshold!r}D)"""
-    best = """filter(scored, s -> not exists(scored, o -> o.low < s.high and s.low < o.high and
+    scored = f"""array_sort(filter(transform(loose, s -> named_struct('low', s.low, 'high', s.high, 'kind', s.kind,
+        'checks', s.checks, 'score', {score})), s -> s.checks = 1 and s.score >= {threshold!r}D))"""
+    # spans can only overlap within a run that no gap interrupts
+    first = _running("scored", "0", "greatest(a, x.high)", "a <= x.low", "boolean")
+    starts = f"filter(transform({first}, (new, i) -> if(new, i + 1, 0)), i -> i > 0)"
+    runs = "transform(starts, (at, i) -> slice(scored, at, coalesce(get(starts, i + 1), size(scored) + 1) - at))"
+    best = f"""flatten(transform({runs}, run -> filter(run, s -> not exists(run, o -> o.low < s.high and s.low < o.high and
         (o.score > s.score or o.score = s.score and (o.high - o.low > s.high - s.low
-            or o.high - o.low = s.high - s.low and (o.low < s.low or o.low = s.low and o.kind < s.kind)))))"""
+            or o.high - o.low = s.high - s.low and (o.low < s.low or o.low = s.low and o.kind < s.kind)))))))"""
     plain = "s -> named_struct('kind', s.kind, 'low', s.low, 'high', s.high)"
-    chosen = spans.withColumn("scored", F.expr(scored)).withColumn("added", F.expr(f"transform({best}, {plain})"))
-    return chosen.withColumn("base", F.expr(f"transform(base, {plain})")).drop("scored", "loose")
+    chosen = spans.withColumn("scored", F.expr(scored)).withColumn("starts", F.expr(starts)).withColumn("added", F.expr(f"transform({best}, {plain})"))
+    return chosen.withColumn("base", F.expr(f"transform(base, {plain})")).drop("scored", "starts", "loose")
 
 
 def _listed(spans: str) -> str:
@@ -215,11 +259,18 @@ def redact(docs: DataFrame, *, sample_rows: int = 20_000, precision: float = 0.9
     model = _fit(docs.sparkSession.read.parquet(path), sample_rows, precision)
     names = ", ".join(f"'<{k.upper()}>'" for k in KINDS)
     found = _chosen(_with_spans(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), "text"), model)
-    clean = f"""aggregate(array_sort(transform(concat(base, added), s -> named_struct('low', s.low, 'high', s.high, 'kind', s.kind))),
-        named_struct('at', 0, 'out', ''),
-        (a, s) -> if(s.low < a.at, named_struct('at', greatest(a.at, s.high), 'out', a.out), named_struct(
-            'at', s.high, 'out', concat(a.out, substring(text, a.at + 1, s.low - a.at), array({names})[s.kind]))),
-        a -> concat(a.out, substring(text, a.at + 1)))"""
+    # some spans at a time, each group with its own stretch of the text, since long strings are slow to cut
+    clean = f"""transform(
+        array(array_sort(transform(concat(base, added), s -> named_struct('low', s.low, 'high', s.high, 'kind', s.kind)))),
+        v -> aggregate(sequence(0, size(v) div 128), named_struct('at', 0, 'out', cast(array() as array<string>)),
+            (done, k) -> transform(array(slice(v, k * 128 + 1, 128)), part -> transform(
+                array(substring(text, done.at + 1, coalesce(array_max(transform(part, s -> s.high)), 0) - done.at)),
+                stretch -> aggregate(part, named_struct('at', done.at, 'out', ''),
+                    (a, s) -> if(s.low < a.at, named_struct('at', greatest(a.at, s.high), 'out', a.out), named_struct(
+                        'at', s.high,
+                        'out', concat(a.out, substring(stretch, a.at - done.at + 1, s.low - a.at), array({names})[s.kind]))),
+                    a -> named_struct('at', a.at, 'out', array_append(done.out, a.out))))[0])[0],
+            done -> concat(array_join(done.out, ''), substring(text, done.at + 1))))[0]"""
     new = F.when(F.expr("size(base) + size(added) = 0"), F.col("row")[text_col]).otherwise(F.expr(clean))
     return found.withColumn("new", new).select(
         *[F.col("new").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]

@@ -223,6 +223,21 @@ def test_clean_texts_keep_what_only_looks_like_personal_data(spark):
     assert {t: got[t] for t in [*clean, *found]} == {t: t for t in clean} | found
 
 
+def test_personal_data_in_a_text_full_of_it(spark):
+    # made-up addresses, more than are looked at together
+    hits = [f"10.{i % 200}.{i % 7}.{i % 250}" if i % 3 else f"me{i}@some.org" for i in range(1_000)]
+    docs = spark.createDataFrame([(1, "é " + " x ".join(hits) + " end"), (2, "10.1.1.1me@some.org,10.1.1.2 ")], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    at, expected = 2, []
+    for hit in hits:
+        expected.append((at, at + len(hit)))
+        at += len(hit) + 3
+    assert sorted((s.low, s.high) for s in found[1].base) == expected and not found[1].added
+    texts = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert texts[1] == "é " + " x ".join("<IP>" if i % 3 else "<EMAIL>" for i in range(1_000)) + " end"
+    assert texts[2] == "<IP>,<IP> "
+
+
 def test_mixing_stays_within_a_block_of_the_shares(spark, corpus):
     parts = {"a": 5, "b": 3, "c": 2, "d": 1}
     seen = collections.Counter()
