@@ -97,6 +97,25 @@ def _estimates_for(spark, tables_dir, kind, counts, wanted):
     return sk.estimate(wanted, cells, specs, kind)
 
 
+def sketch_memory_vs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sketch shape: its counters, those in use, and both sketches' mean error
+    over the heavy hitters of all feeds, to choose a shape for a memory budget."""
+    counts = item_frequencies(spark, tables_dir)
+    hitters = fq.heavy_hitters(counts, TOP_K)
+    specs = tables.specs(spark, tables_dir)
+    shapes = specs.groupBy("spec_id").agg(F.max("depth").alias("depth"), F.max("width").alias("width"))
+    errors = hitters
+    for kind in ("cm", "cs"):
+        cells = sk.build_sketch(counts, specs, kind, weight="freq")
+        shapes = shapes.join(cells.groupBy("spec_id").agg(F.count("*").alias(f"used_{kind}")), "spec_id", "left")
+        on = ["port", "item"] if kind == "cm" else ["port", "item", "spec_id"]
+        errors = errors.join(sk.estimate(hitters, cells, specs, kind), on)
+    means = [F.avg(sk.relative_error(F.col("freq"), F.col(f"est_{k}"))).alias(f"avg_err_{k}") for k in ("cm", "cs")]
+    found = shapes.join(errors.groupBy("spec_id").agg(F.count("*").alias("n_hitters"), *means), "spec_id", "left").na.fill(0)
+    cells = (F.col("depth").cast("long") * F.col("width")).alias("cells")
+    return found.select("spec_id", "depth", "width", cells, "used_cm", "used_cs", "n_hitters", "avg_err_cm", "avg_err_cs")
+
+
 def sketch_error_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, shape and item: true count, both estimates and their errors."""
     counts = item_frequencies(spark, tables_dir)

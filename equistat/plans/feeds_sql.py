@@ -130,6 +130,26 @@ GROUP BY h.port, m.spec_id
 """
 )
 
+SKETCH_MEMORY_VS_ERROR_SQL = (
+    "WITH "
+    + GOOD_ITEMS_CTE
+    + ","
+    + SPEC_HASH_CTE
+    + """
+SELECT s.spec_id, s.depth, s.width, s.depth::BIGINT * s.width AS cells,
+       (SELECT count(*) FROM cm_cells c WHERE c.spec_id = s.spec_id AND counter <> 0) AS used_cm,
+       (SELECT count(*) FROM cs_cells c WHERE c.spec_id = s.spec_id AND counter <> 0) AS used_cs,
+       count(h.item) AS n_hitters,
+       coalesce(avg(abs(h.freq - m.est_cm) / h.freq), 0) AS avg_err_cm,
+       coalesce(avg(abs(h.freq - e.est_cs) / h.freq), 0) AS avg_err_cs
+FROM (SELECT DISTINCT spec_id, depth, width FROM sketch_specs) s
+LEFT JOIN hitters h ON true
+LEFT JOIN cm_est m ON m.port = h.port AND m.item = h.item AND m.spec_id = s.spec_id
+LEFT JOIN cs_est e ON e.port = h.port AND e.item = h.item AND e.spec_id = s.spec_id
+GROUP BY s.spec_id, s.depth, s.width
+"""
+)
+
 SKETCH_ERROR_BY_ITEM_SQL = (
     "WITH "
     + GOOD_ITEMS_CTE

@@ -53,6 +53,7 @@ CASES = {
         ["port", "spec_id", "item"],
     ),
     "sketch_accuracy": (feeds.sketch_accuracy, fsql.SKETCH_ACCURACY_SQL, ["port", "spec_id"]),
+    "sketch_memory_vs_error": (feeds.sketch_memory_vs_error, fsql.SKETCH_MEMORY_VS_ERROR_SQL, ["spec_id"]),
     "sketch_error_by_item": (feeds.sketch_error_by_item, fsql.SKETCH_ERROR_BY_ITEM_SQL, ["port", "spec_id", "item"]),
     "merge_port_sketches": (feeds.merge_port_sketches, fsql.MERGE_PORT_SKETCHES_SQL, ["spec_id", "row_id", "bucket"]),
     "heavy_hitters_all_ports": (feeds.heavy_hitters_all_ports, fsql.HEAVY_HITTERS_ALL_PORTS_SQL, ["item"]),
