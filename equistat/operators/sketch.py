@@ -19,14 +19,18 @@ and partition whatever the data size; a hot item costs nothing extra.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equistat.functions.hashing import affine_bucket, parity_sign
 
 KINDS = ("cm", "cs")
+#: Distinct items that a task counts before it hashes them.
+HELD_ITEMS = 1 << 19
 
 
 def spec_rows(specs: DataFrame, spec_ids: Sequence[int] | None = None) -> list:
@@ -80,50 +84,67 @@ def hash_items(items: DataFrame, rows: list, kind: str, keep: Sequence[str]) ->
     )
 
 
-def hash_items_both(items: DataFrame, rows: list, keep: Sequence[str]) -> DataFrame:
-    """One row per item, hash row and sketch kind in a single pass:
-    ``keep..., kind, spec_id, row_id, bucket, sign`` (sign 1 for Count-Min)."""
-    structs = [
-        F.struct(
-            F.lit(r["spec_id"]).cast("int").alias("spec_id"),
-            F.lit(r["row_id"]).cast("int").alias("row_id"),
-            F.lit(r["width"]).cast("long").alias("width"),
-            F.lit(r["prime"]).cast("long").alias("prime"),
-            F.lit(r["cm_a"]).cast("long").alias("cm_a"),
-            F.lit(r["cm_b"]).cast("long").alias("cm_b"),
-            F.lit(r["cs_a"]).cast("long").alias("cs_a"),
-            F.lit(r["cs_b"]).cast("long").alias("cs_b"),
-            F.lit(r["sign_a"]).cast("long").alias("sa"),
-            F.lit(r["sign_b"]).cast("long").alias("sb"),
-        )
-        for r in rows
-    ]
-    h = F.col("_h")
-    u = F.col("item")
-    both = F.array(
-        F.struct(
-            F.lit("cm").alias("kind"),
-            affine_bucket(u, h["cm_a"], h["cm_b"], h["prime"], h["width"]).alias("bucket"),
-            F.lit(1).alias("sign"),
-        ),
-        F.struct(
-            F.lit("cs").alias("kind"),
-            affine_bucket(u, h["cs_a"], h["cs_b"], h["prime"], h["width"]).alias("bucket"),
-            parity_sign(u, h["sa"], h["sb"], h["prime"]).alias("sign"),
-        ),
-    )
-    return (
-        items.select(*keep, F.explode(F.array(*structs)).alias("_h"))
-        .select(*keep, h["spec_id"].alias("spec_id"), h["row_id"].alias("row_id"), F.explode(both).alias("_k"))
-        .select(
-            *keep,
-            F.col("_k.kind").alias("kind"),
-            "spec_id",
-            "row_id",
-            F.col("_k.bucket").alias("bucket"),
-            F.col("_k.sign").cast("int").alias("sign"),
-        )
-    )
+def partial_sketches(items: DataFrame, rows: list) -> DataFrame:
+    """Cells of both sketch kinds over ``port, item``, one set for each part of the items:
+    ``kind, port, spec_id, row_id, bucket, counter``.  Their sums are the sketches.
+
+    Each task counts equal items first and hashes an item once with its count.  It holds
+    at most about two times ``HELD_ITEMS`` of them, however many there are.
+    """
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(pa.table({"port": batch["port"], "item": batch["item"], "n": np.ones(len(batch), np.int64)}))
+            size += len(batch)
+            if size >= 2 * HELD_ITEMS:
+                held = [_counted(held)]
+                size = len(held[0])
+                if size >= HELD_ITEMS:
+                    yield from _hashed(held[0], rows)
+                    held, size = [], 0
+        if size:
+            yield from _hashed(_counted(held), rows)
+
+    schema = "kind string, port int, spec_id int, row_id int, bucket int, counter long"
+    return items.select("port", "item").mapInArrow(cells, schema)
+
+
+def _counted(parts: list[pa.Table]) -> pa.Table:
+    """``port, item, n`` with every item of a port once."""
+    counts = pa.concat_tables(parts).group_by(["port", "item"]).aggregate([("n", "sum")])
+    return counts.select(["port", "item", "n_sum"]).rename_columns(["port", "item", "n"])
+
+
+def _hashed(counts: pa.Table, rows: list) -> Iterator[pa.RecordBatch]:
+    """The cells of each hash row and kind over counted items."""
+    ports = counts["port"].combine_chunks().dictionary_encode("encode")
+    port, item, n = ports.indices.to_numpy(), counts["item"].to_numpy(), counts["n"].to_numpy()
+    residues = {p: item % p for p in {r["prime"] for r in rows}}
+    for r in rows:
+        prime, width = r["prime"], r["width"]
+        affine = lambda a, b, u=residues[prime], p=prime: (a % p * u + b % p) % p
+        signs = 1 - 2 * (affine(r["sign_a"], r["sign_b"]) % 2)
+        for kind, a, b, weight in (("cm", r["cm_a"], r["cm_b"], n), ("cs", r["cs_a"], r["cs_b"], n * signs)):
+            cell, counter = _summed(port * np.int64(width) + affine(a, b) % width, weight)
+            yield pa.record_batch({
+                "kind": pa.repeat(kind, len(cell)),
+                "port": ports.dictionary.take(pa.array(cell // width)),
+                "spec_id": np.full(len(cell), r["spec_id"], np.int32),
+                "row_id": np.full(len(cell), r["row_id"], np.int32),
+                "bucket": (cell % width).astype(np.int32),
+                "counter": counter.astype(np.int64),
+            })
+
+
+def _summed(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells with the sum of their weights; one that sums to 0 may be missing."""
+    if cells.max() < 4 * len(cells):
+        sums = np.bincount(cells, weights)
+        found = np.flatnonzero(sums)
+        return found, sums[found]
+    found, at = np.unique(cells, return_inverse=True)
+    return found, np.bincount(at, weights)
 
 
 def build_sketch(

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from equistat.operators.sketch import hash_items_both, spec_rows
+from equistat.operators.sketch import partial_sketches, spec_rows
 from equistat.sources.feed import parse_feed
 
 EPOCH = "epoch"
@@ -191,9 +191,9 @@ def running_sketches(feed_stream: DataFrame, specs: DataFrame, out: str) -> None
     rows = spec_rows(specs)
     items = parse_feed(feed_stream).where(F.col("item").isNotNull()).select("port", "item")
     cells = (
-        hash_items_both(items, rows, ["port", "item"])
+        partial_sketches(items, rows)
         .groupBy("kind", "port", "spec_id", "row_id", "bucket")
-        .agg(F.sum(F.col("sign").cast("long")).alias("counter"))
+        .agg(F.sum("counter").alias("counter"))
     )
 
     def sink(df: DataFrame, epoch_id: int) -> None:

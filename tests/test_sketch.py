@@ -133,6 +133,26 @@ def test_feed_batch_report_running_total(spark):
     assert got == {0: (2, 1, 1, 1, 1), 1: (1, 0, 1, 0, 1), 2: (2, 2, 0, 2, 3)}
 
 
+@pytest.mark.parametrize("held", [50, 1 << 19])
+def test_partial_sketches_hash_repeated_items_once(spark, tiny_spec, monkeypatch, held):
+    monkeypatch.setattr(sk, "HELD_ITEMS", held)
+    # made-up lines: a few items come again and again, others once; one feed has no port
+    lines = [(7, i % 10) for i in range(5000)] + [(8, 3**30 * (i - 150)) for i in range(300)] + [(None, -5), (None, -5)]
+    items = spark.createDataFrame(lines, "port int, item long").coalesce(1)
+    parts = sk.partial_sketches(items, sk.spec_rows(tiny_spec)).collect()
+    if held > len(lines):
+        assert len(parts) <= 3 * 2 * 2 * 4  # ports, kinds, hash rows, buckets
+    got = {}
+    for r in parts:
+        cell = (r.kind, r.port, r.spec_id, r.row_id, r.bucket)
+        got[cell] = got.get(cell, 0) + r.counter
+    want = {
+        (kind, r.port, r.spec_id, r.row_id, r.bucket): r.counter
+        for kind in sk.KINDS for r in sk.build_sketch(items, tiny_spec, kind).collect()
+    }
+    assert {cell: n for cell, n in got.items() if n} == want
+
+
 def test_merge_sketches_adds_cells(spark):
     cells = spark.createDataFrame(
         [(1, 1, 0, 3, 2), (2, 1, 0, 3, -2), (1, 1, 0, 4, 1)], "port int, spec_id int, row_id int, bucket int, counter long"
