@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from equistat.session import job_dir
 
 _LINE = ["port", "seq"]
+#: Rows that one task sorts, in some 200 MB; a longer feed makes more tasks, not larger ones.
+TASK_ROWS = 500_000
 
 
 def late_lines(feed: DataFrame, batch_start: str, late_after: int = 60) -> DataFrame:
@@ -30,7 +32,8 @@ def late_lines(feed: DataFrame, batch_start: str, late_after: int = 60) -> DataF
     so far names a run, also where it crosses ranges.
     """
     spark, path = feed.sparkSession, job_dir(feed.sparkSession, "late_lines")
-    arrivals = feed.repartition(*_LINE).groupBy(*_LINE, "batch_no").agg(F.min("sent_at").alias("sent_at"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-feed.count() // TASK_ROWS))
+    arrivals = feed.repartition(tasks, *_LINE).groupBy(*_LINE, "batch_no").agg(F.min("sent_at").alias("sent_at"))
     in_turn = Window.partitionBy(*_LINE).orderBy("batch_no")
     arrivals = arrivals.select("*", F.row_number().over(in_turn).alias("nth"), F.lead("batch_no").over(in_turn).alias("resent"))
     arrivals.write.parquet(f"{path}/arrivals")
@@ -43,7 +46,7 @@ def late_lines(feed: DataFrame, batch_start: str, late_after: int = 60) -> DataF
         F.count_if(F.col("nth") > 1).alias("n_resent"),
     )
 
-    lines = arrivals.where("nth = 1").select(*_LINE, "resent").repartitionByRange(*_LINE).sortWithinPartitions(*_LINE)
+    lines = arrivals.where("nth = 1").select(*_LINE, "resent").repartitionByRange(tasks, *_LINE).sortWithinPartitions(*_LINE)
     numbered = lines.select("port", "resent").mapInArrow(_numbered, "port int, resent long, before long")
     numbered.withColumn("range", F.spark_partition_id()).write.parquet(f"{path}/resent")
     resent = spark.read.schema("port int, resent long, before long, range int").parquet(f"{path}/resent")

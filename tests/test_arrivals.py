@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from equistat.operators import arrivals
 from equistat.operators.arrivals import hourly_changes, late_lines
 
 T0 = dt.datetime(2026, 11, 6, 6, 0, tzinfo=dt.timezone.utc)
@@ -28,6 +29,17 @@ def test_a_run_across_many_ranges_counts_once(spark):
     }
 
 
+def test_a_longer_feed_makes_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(arrivals, "job_dir", lambda spark, name: str(tmp_path))
+    feed = spark.range(8000).selectExpr("int(id % 2) port", "id seq", "id div 100 batch_no", f"timestamp'{T0}' sent_at")
+    assert sum(r.n_lines for r in late_lines(feed, "2026-11-06 06:00:00+00:00").collect()) == 8000
+    in_task = spark.read.parquet(f"{tmp_path}/arrivals").groupBy("_metadata.file_path").count()
+    assert max(r["count"] for r in in_task.collect()) < 200
+    ranges = spark.read.parquet(f"{tmp_path}/resent").where("resent is null")
+    assert max(r.before for r in ranges.collect()) < 300
+
+
 def test_changes_look_one_hour_back(spark):
     at = lambda hour, minute=0: T0 + dt.timedelta(hours=hour, minutes=minute)
     lines = [(1, at(0), 5), (1, at(0, 59), 5), (1, at(0), 6), (1, at(1), 6), (1, at(1), 7), (1, at(3), 7)]
